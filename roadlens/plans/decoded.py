@@ -75,12 +75,17 @@ def clean_crashes(crash: DataFrame, repair: bool = False) -> DataFrame:
 
 
 def crash_facts(crash: DataFrame) -> DataFrame:
-    """Clean crash rows with the common report columns: Year, State label and Deaths."""
-    df = clean_crashes(crash)
+    """Clean crash rows with the common report columns: Year, State label and Deaths.
+
+    Column names resolve case-insensitively, so the raw ``STATE`` and ``YEAR``
+    columns are kept as ``STATE_CODE`` and ``YEAR_RAW`` next to the derived
+    ``State`` and ``Year``.
+    """
+    df = clean_crashes(crash).withColumnsRenamed({"STATE": "STATE_CODE", "YEAR": "YEAR_RAW"})
     return df.withColumns(
         {
             "Year": F.col("Y"),
-            "State": decode("STATE", None, codes.STATE),
+            "State": decode("STATE_CODE", None, codes.STATE),
             "Deaths": clean.cast_count("FATALS"),
         }
     )

@@ -208,12 +208,12 @@ def county_hotspots(crash: DataFrame, k: int = 5) -> DataFrame:
 
 def city_fatalities_named(crash: DataFrame, cities: DataFrame) -> DataFrame:
     """Deaths per state and city code with the city's name from the city list ('Unlisted' if absent)."""
-    names = cities.groupBy("STATE", "CITY").agg(F.min(F.trim("CITY_NAME")).alias("city_name"))
+    names = cities.groupBy(F.col("STATE").alias("STATE_CODE"), "CITY").agg(F.min(F.trim("CITY_NAME")).alias("city_name"))
     facts = decoded.crash_facts(crash).filter(~F.col("CITY").eqNullSafe(F.lit("0")))
-    per_city = facts.groupBy("STATE", "State", "CITY").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    per_city = facts.groupBy("STATE_CODE", "State", "CITY").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
     # The city list is a fixed reference table; aggregating crashes first keeps the
     # join at one row per (state code, city) on the large side.
-    named = per_city.join(names, ["STATE", "CITY"], "left").withColumn(
+    named = per_city.join(names, ["STATE_CODE", "CITY"], "left").withColumn(
         "city_name", F.coalesce(F.col("city_name"), F.lit("Unlisted"))
     )
     return named.groupBy("State", "CITY", "city_name").agg(
