@@ -154,7 +154,7 @@ def consolidate_csv(archives: DataFrame, out_root: str) -> None:
 
 def export_csv_by_year(df: DataFrame, out_path: str, by: str = "Year") -> None:
     """Write ``df`` as CSV with one file (one header line) per value of ``by``, replacing the folder."""
-    df.repartition(by).write.mode("overwrite").option("header", True).partitionBy(by).csv(out_path)
+    df.repartition(by).write.mode("overwrite").option("header", True).option("escape", '"').partitionBy(by).csv(out_path)
 
 
 def export_summary(spark: SparkSession, out_path: str, by: str = "Year") -> DataFrame:
