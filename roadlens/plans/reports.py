@@ -25,14 +25,41 @@ def _deaths_sum(col: str = "Deaths") -> Column:
     return F.sum(col).cast("bigint")
 
 
+RAW_NAMES = {"YEAR": "YEAR_RAW", "STATE": "STATE_CODE"}
+
+
+def code_totals(crash: DataFrame, code_columns: list[str], where: Column | None = None) -> DataFrame:
+    """Clean crash rows counted (``n``) and their deaths summed (``d``) per combination of raw codes.
+
+    Raw codes have few distinct values, so this first aggregation shrinks the
+    data to a handful of rows per code combination before any label is
+    computed: decoding then runs once per group instead of once per row.
+    ``YEAR`` and ``STATE`` come back as ``YEAR_RAW`` and ``STATE_CODE``.
+    """
+    rows = decoded.drop_header_rows(crash, "STATE")
+    if where is not None:
+        rows = rows.filter(where)
+    keys = [F.col(c).alias(RAW_NAMES.get(c, c)) for c in code_columns]
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(clean.cast_count("FATALS")).alias("d"))
+
+
+def _year(raw: str = "YEAR_RAW") -> Column:
+    return clean.year_number(clean.expand_year(raw))
+
+
+def _state(raw: str = "STATE_CODE") -> Column:
+    return decode(raw, None, codes.STATE)
+
+
 # ---------------------------------------------------------------------------
 # Deaths per state and year, and what is derived from it
 
 
 def fatalities_by_state_year(crash: DataFrame) -> DataFrame:
     """Deaths per (Year, State): the forecast input and the flagship summary."""
-    facts = decoded.crash_facts(crash).filter(F.col("Year").isNotNull())
-    return facts.groupBy("Year", "State").agg(F.coalesce(F.sum("Deaths"), F.lit(0)).cast("bigint").alias("Fatals"))
+    t = code_totals(crash, ["YEAR", "STATE"]).select(_year().alias("Year"), _state().alias("State"), "d")
+    t = t.filter(F.col("Year").isNotNull())
+    return t.groupBy("Year", "State").agg(F.coalesce(F.sum("d"), F.lit(0)).cast("bigint").alias("Fatals"))
 
 
 def state_year_preview(crash: DataFrame, n: int = 20) -> DataFrame:
@@ -96,7 +123,8 @@ def state_year_pivot(crash: DataFrame) -> DataFrame:
 
 def top_states(crash: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` states with the most deaths over all years, ranked 1..k."""
-    totals = decoded.crash_facts(crash).groupBy("State").agg(_deaths_sum().alias("Fatals"))
+    t = code_totals(crash, ["STATE"]).select(_state().alias("State"), "d")
+    totals = t.groupBy("State").agg(_deaths_sum("d").alias("Fatals"))
     order = [F.desc_nulls_last("Fatals"), F.asc("State")]
     top = totals.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "State", "Fatals")
@@ -104,7 +132,7 @@ def top_states(crash: DataFrame, k: int = 10) -> DataFrame:
 
 def distinct_states(crash: DataFrame) -> DataFrame:
     """Distinct decoded state names present in the crash data."""
-    return decoded.crash_facts(crash).select("State").distinct()
+    return code_totals(crash, ["STATE"]).select(_state().alias("State")).distinct()
 
 
 def preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
@@ -118,27 +146,30 @@ def preview(df: DataFrame, keys: list[str], n: int = 20) -> DataFrame:
 
 def accidents_by_weather(crash: DataFrame) -> DataFrame:
     """Crash rows and deaths per decoded weather condition."""
-    facts = decoded.crash_facts(crash).withColumn("Weather_Conditions", decode("WEATHER", "Year", codes.WEATHER))
-    return facts.groupBy("Weather_Conditions").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    t = code_totals(crash, ["WEATHER", "YEAR"]).select(decode("WEATHER", _year(), codes.WEATHER).alias("Weather_Conditions"), "n", "d")
+    return t.groupBy("Weather_Conditions").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
 def weather_light_by_era(crash: DataFrame) -> DataFrame:
     """Crashes and deaths by decade, decoded weather and decoded light condition."""
-    facts = decoded.crash_facts(crash).select(
-        _decade(F.col("Year")).alias("decade"),
-        decode("WEATHER", "Year", codes.WEATHER).alias("Weather_Conditions"),
-        decode("LGT_COND", "Year", codes.LIGHT).alias("Light_Conditions"),
-        "Deaths",
+    t = code_totals(crash, ["WEATHER", "LGT_COND", "YEAR"]).select(
+        _decade(_year()).alias("decade"),
+        decode("WEATHER", _year(), codes.WEATHER).alias("Weather_Conditions"),
+        decode("LGT_COND", _year(), codes.LIGHT).alias("Light_Conditions"),
+        "n",
+        "d",
     )
-    return facts.groupBy("decade", "Weather_Conditions", "Light_Conditions").agg(
-        F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals")
+    return t.groupBy("decade", "Weather_Conditions", "Light_Conditions").agg(
+        F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals")
     )
 
 
 def collision_manner_by_era(crash: DataFrame) -> DataFrame:
     """Crashes per year and decoded manner of collision, with the share of that year's crashes."""
-    facts = decoded.crash_facts(crash).select("Year", decode("MAN_COLL", "Year", codes.COLLISION).alias("Manner_of_Collision"))
-    counts = facts.groupBy("Year", "Manner_of_Collision").agg(F.count(F.lit(1)).alias("crashes"))
+    t = code_totals(crash, ["MAN_COLL", "YEAR"]).select(
+        _year().alias("Year"), decode("MAN_COLL", _year(), codes.COLLISION).alias("Manner_of_Collision"), "n"
+    )
+    counts = t.groupBy("Year", "Manner_of_Collision").agg(F.sum("n").alias("crashes"))
     total = F.sum("crashes").over(Window.partitionBy("Year"))
     return counts.withColumn("share", F.col("crashes") / total)
 
@@ -146,12 +177,13 @@ def collision_manner_by_era(crash: DataFrame) -> DataFrame:
 def crash_hour_weekday_grid(crash: DataFrame) -> DataFrame:
     """Crashes and deaths by stored day of week and hour of day (unknown hours as NULL)."""
     hour = clean.cast_count("HOUR")
-    facts = decoded.crash_facts(crash).select(
+    t = code_totals(crash, ["DAY_WEEK", "HOUR"]).select(
         decode("DAY_WEEK", None, codes.DAY_OF_WEEK).alias("Day_Of_Week"),
         F.when(hour.between(0, 23), hour).alias("hour"),
-        "Deaths",
+        "n",
+        "d",
     )
-    return facts.groupBy("Day_Of_Week", "hour").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    return t.groupBy("Day_Of_Week", "hour").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
 def drunk_driver_trend(crash: DataFrame) -> DataFrame:
@@ -169,8 +201,10 @@ def drunk_driver_trend(crash: DataFrame) -> DataFrame:
 
 def school_bus_crashes(crash: DataFrame) -> DataFrame:
     """Crashes involving a school bus, and their deaths, per state and year."""
-    facts = decoded.crash_facts(crash).filter(F.col("SCH_BUS") == "1")
-    return facts.groupBy("State", "Year").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    t = code_totals(crash, ["STATE", "YEAR"], where=F.col("SCH_BUS") == "1").select(
+        _state().alias("State"), _year().alias("Year"), "n", "d"
+    )
+    return t.groupBy("State", "Year").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
 def rural_urban_label(crash_clean: DataFrame) -> Column:
@@ -182,26 +216,29 @@ def rural_urban_label(crash_clean: DataFrame) -> Column:
 
 def rural_urban_fatality_share(crash: DataFrame) -> DataFrame:
     """Deaths per year and rural/urban class, with the class's share of the year's deaths."""
-    facts = decoded.crash_facts(crash)
-    facts = facts.withColumn("Rural_Or_Urban", rural_urban_label(facts))
-    sums = facts.groupBy("Year", "Rural_Or_Urban").agg(_deaths_sum().alias("Fatals"))
+    t = code_totals(crash, ["YEAR", "LAND_USE", "ROAD_FNC", "RUR_URB"]).withColumn("Y", _year())
+    t = t.select(F.col("Y").alias("Year"), rural_urban_label(t).alias("Rural_Or_Urban"), "d")
+    sums = t.groupBy("Year", "Rural_Or_Urban").agg(_deaths_sum("d").alias("Fatals"))
     total = F.sum("Fatals").over(Window.partitionBy("Year"))
     return sums.withColumn("share", F.when(total != 0, F.col("Fatals") / total))
 
 
 def severity_histogram(crash: DataFrame) -> DataFrame:
     """Crashes by number of deaths (10 means ten or more) per decade."""
-    facts = decoded.crash_facts(crash).select(
-        _decade(F.col("Year")).alias("decade"),
-        F.when(F.col("Deaths") > 9, F.lit(10)).otherwise(F.col("Deaths")).cast("int").alias("deaths"),
+    deaths = clean.cast_count("FATALS")
+    t = code_totals(crash, ["YEAR", "FATALS"]).select(
+        _decade(_year()).alias("decade"),
+        F.when(deaths > 9, F.lit(10)).otherwise(deaths).cast("int").alias("deaths"),
+        "n",
     )
-    return facts.groupBy("decade", "deaths").agg(F.count(F.lit(1)).alias("crashes"))
+    return t.groupBy("decade", "deaths").agg(F.sum("n").alias("crashes"))
 
 
 def county_hotspots(crash: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` counties with the most deaths within each state."""
-    facts = decoded.crash_facts(crash).filter(F.col("COUNTY").isNotNull())
-    sums = facts.groupBy("State", F.col("COUNTY").alias("County")).agg(_deaths_sum().alias("Fatals"))
+    t = code_totals(crash, ["STATE", "COUNTY"], where=F.col("COUNTY").isNotNull())
+    t = t.select(_state().alias("State"), F.col("COUNTY").alias("County"), "d")
+    sums = t.groupBy("State", "County").agg(_deaths_sum("d").alias("Fatals"))
     w = Window.partitionBy("State").orderBy(F.desc_nulls_last("Fatals"), F.asc("County"))
     return sums.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= k)
 
@@ -460,9 +497,11 @@ def make_fatalities_by_state(crash: DataFrame, vehicle: DataFrame, make: str = "
 
 def yearly_trend(crash: DataFrame, vehicle: DataFrame | None = None, make: str | None = None) -> DataFrame:
     """Crashes and deaths per year, optionally only crashes involving a vehicle of ``make``."""
+    if make is None:
+        t = code_totals(crash, ["YEAR"]).select(_year().alias("Year"), "n", "d").filter(F.col("Year").isNotNull())
+        return t.groupBy("Year").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
     facts = decoded.crash_facts(crash).filter(F.col("Year").isNotNull())
-    if make is not None:
-        facts = facts.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
+    facts = facts.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
     return facts.groupBy("Year").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
 
 
