@@ -71,6 +71,11 @@ def clock_minutes(hour: ColumnLike, minute: ColumnLike) -> Column:
     return F.when(ok, h * 60 + m)
 
 
+def _one_or_two_digits(text: Column) -> Column:
+    """True for text of one or two decimal digits (no regular expression needed)."""
+    return F.length(text).between(1, 2) & (F.translate(text, "0123456789", "") == F.lit(""))
+
+
 def clock_time(hour: ColumnLike, minute: ColumnLike, pattern: str = "hh:mm a") -> Column:
     """Clock time as 12-hour text such as '01:05 PM'; NULL outside 0-23 and 0-59.
 
@@ -79,7 +84,7 @@ def clock_time(hour: ColumnLike, minute: ColumnLike, pattern: str = "hh:mm a") -
     column of the published marts uses the latter).
     """
     h_txt, m_txt = F.trim(_c(hour)), F.trim(_c(minute))
-    digits = h_txt.rlike(r"^[0-9]{1,2}$") & m_txt.rlike(r"^[0-9]{1,2}$")
+    digits = _one_or_two_digits(h_txt) & _one_or_two_digits(m_txt)
     h = h_txt.try_cast("int")
     m = m_txt.try_cast("int")
     ok = digits & h.between(0, 23) & m.between(0, 59)

@@ -6,11 +6,11 @@ value's exact text and whose year range holds the row's year wins.  A rule with
 no years holds for any year; a NULL year only satisfies such rules.  When no rule
 matches, the fallback applies: the raw code, NULL or a constant.
 
-The decoder compiles a codebook into one nested ``CASE`` expression that runs
-inside whole-stage code generation: no Python worker, no join, no shuffle.
-Rules are grouped by code (first appearance order), so a row pays one string
-comparison per distinct code until it hits its own, then only that code's year
-tests.  Grouping keeps first-match semantics because rules of different codes
+The decoder compiles a codebook into native expressions that run inside
+whole-stage code generation: no Python worker, no join, no shuffle.  Codes
+whose first rule holds in every year go into one literal map; the others
+become ``CASE`` branches testing that code's year ranges in rule order.
+Grouping by code keeps first-match semantics because rules of different codes
 can never both match.
 """
 
@@ -112,17 +112,44 @@ def _fallback_column(code: Column, fallback: str | None) -> Column:
     return F.lit(fallback).cast("string")
 
 
+def _year_free_labels(book: Codebook) -> tuple[dict[str, str], list[str]]:
+    """Split codes into those decided without a year (code -> label) and the rest."""
+    free: dict[str, str] = {}
+    dated: list[str] = []
+    for c in book.codes():
+        first = next(r for r in book.rules if r.code == c)
+        if first.first_year is None and first.last_year is None and first.label is not None:
+            free[c] = first.label
+        else:
+            dated.append(c)
+    return free, dated
+
+
 def decode(code: Column | str, year: Column | str | None, book: Codebook) -> Column:
-    """Label ``code`` by ``book`` for the row's ``year`` (first matching rule wins)."""
+    """Label ``code`` by ``book`` for the row's ``year`` (first matching rule wins).
+
+    Codes whose first rule holds in every year are looked up in one literal map;
+    only codes with era-dependent rules become ``CASE`` branches.  This keeps the
+    generated code small (fast to compile, inside whole-stage code generation).
+    """
     code = F.col(code) if isinstance(code, str) else code
     if year is None:
         year = F.lit(None).cast("int")
     elif isinstance(year, str):
         year = F.col(year)
     fallback = _fallback_column(code, book.fallback)
+    free, dated = _year_free_labels(book)
+
+    if free:
+        pairs = []
+        for k, v in free.items():
+            pairs.extend([F.lit(k), F.lit(v)])
+        base = F.coalesce(F.try_element_at(F.create_map(*pairs), code), fallback)
+    else:
+        base = fallback
 
     expr = None
-    for c in book.codes():
+    for c in dated:
         rules = [r for r in book.rules if r.code == c]
         inner = None
         for r in rules:
@@ -137,8 +164,8 @@ def decode(code: Column | str, year: Column | str | None, book: Codebook) -> Col
         branch = code == F.lit(c)
         expr = F.when(branch, inner) if expr is None else expr.when(branch, inner)
     if expr is None:
-        return fallback
-    return expr.otherwise(fallback)
+        return base
+    return expr.otherwise(base)
 
 
 def matches_rule(code: Column | str, year: Column | str | None, book: Codebook) -> Column:

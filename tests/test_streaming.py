@@ -49,11 +49,13 @@ def test_upsert_equals_latest_version_with_restart(spark, crash_loads, tmp_dir):
 
 def test_running_totals_equal_batch_totals(spark, crash_loads, tmp_dir):
     crash, src = crash_loads
-    q = current.state_year_deaths(spark, src, f"{tmp_dir}/deltas", f"{tmp_dir}/ck", crash.schema, max_files_per_trigger=1)
+    q = current.state_year_deaths(spark, src, f"{tmp_dir}/state", f"{tmp_dir}/ck", crash.schema, max_files_per_trigger=1)
+    q.awaitTermination()
+    q = current.state_year_deaths(spark, src, f"{tmp_dir}/state", f"{tmp_dir}/ck", crash.schema, max_files_per_trigger=1)
     q.awaitTermination()
     latest = versions.current_crashes(crash).select(*[c for c in crash.columns if c in versions.current_crashes(crash).columns])
     expected = reports.fatalities_by_state_year(latest)
-    assert rows(current.totals(spark, f"{tmp_dir}/deltas")) == rows(expected.select("Year", "State", "Fatals"))
+    assert rows(current.totals(spark, f"{tmp_dir}/state")) == rows(expected.select("Year", "State", "Fatals"))
 
 
 def test_landing_each_archive_once(spark, small, tmp_dir):
@@ -78,3 +80,18 @@ def test_landing_each_archive_once(spark, small, tmp_dir):
     assert rows(landing.landed(spark, lake)) == rows(expected)
     stored = spark.read.parquet(f"{lake}/person").count()
     assert stored == spark.read.parquet(f"{tmp_dir}/batch_lake/person").count()
+
+
+def test_replayed_batch_changes_nothing(spark, tmp_dir):
+    cols = "ST_CASE string, YEAR string, STATE string, FATALS string, SOURCE_FILE string, LOADED_AT timestamp"
+    import datetime
+
+    t1, t2 = datetime.datetime(2021, 1, 1), datetime.datetime(2021, 2, 1)
+    first = spark.createDataFrame([("1", "1990", "6", "2", "a", t1), ("2", "1990", "6", "1", "a", t1)], cols)
+    second = spark.createDataFrame([("1", "1990", "48", "5", "b", t2)], cols)  # a revision moves crash 1
+    root = f"{tmp_dir}/state"
+    current.store_batch(current.newest_versions(current.crash_versions(first)), 0, root)
+    for _ in range(2):  # the second batch is replayed after a failure
+        current.store_batch(current.newest_versions(current.crash_versions(second)), 1, root)
+    got = {(r.Year, r.State): r.Fatals for r in current.totals(spark, root).collect()}
+    assert got == {(1990, "California"): 1, (1990, "Texas"): 5}
