@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,6 +50,15 @@ def member_columns(lines: DataFrame) -> DataFrame:
     return heads.select("path", "member", "entity", "archive_year", F.size(F.array_distinct(F.filter("names", lambda n: n != ""))).alias("columns"))
 
 
+def entity_header_names(lines: DataFrame) -> dict[str, list[str]]:
+    """Sorted union of header names per entity (one small driver-side list each)."""
+    heads = archive.header_names(lines).select("entity", F.explode("names").alias("c")).filter(F.col("c") != "").distinct()
+    out: dict[str, list[str]] = {}
+    for r in heads.collect():
+        out.setdefault(r.entity, []).append(r.c)
+    return {e: sorted(v) for e, v in out.items()}
+
+
 def entity_rows(lines: DataFrame, entity: str, columns: list[str] | None = None, normalise: bool = True) -> DataFrame:
     """Data rows of one entity from archive lines, every value kept as text.
 
@@ -71,10 +81,15 @@ def entity_rows(lines: DataFrame, entity: str, columns: list[str] | None = None,
 
 
 def write_lake(frames: dict[str, DataFrame], lake_root: str) -> None:
-    """Write each entity to ``lake_root/{entity}``, replacing only the years present in the data."""
+    """Write each entity to ``lake_root/{entity}``, replacing only the years present in the data.
+
+    The rebalance hint groups rows by year for few, well-sized files per year
+    while adaptive execution splits a year that holds a large share of the rows
+    over several tasks.
+    """
     for entity, df in frames.items():
         (
-            df.repartition(PARTITION)
+            df.hint("rebalance", PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION)
@@ -85,13 +100,32 @@ def write_lake(frames: dict[str, DataFrame], lake_root: str) -> None:
 def ingest_archives(archives: DataFrame, lake_root: str, years: list[int] | None = None) -> DataFrame:
     """Land archives into the lake (optionally only some years) and report what each member held.
 
-    Returns one row per (entity, year, path): data lines read and distinct header names.
+    The archives are unzipped once per load: their lines are kept (memory,
+    spilling to disk) while the three entity datasets and the manifest are
+    written, then released.  The manifest ``_manifest`` is partitioned by
+    year like the data, so a re-run replaces the same years' entries.
+    Returns one row per (entity, year, path) of this load: data lines read and
+    distinct header names.
     """
-    lines = archive.member_lines(archives)
+    spark = archives.sparkSession
     if years is not None:
-        lines = lines.filter(F.col("archive_year").isin(list(years)))
-    write_lake({e: entity_rows(lines, e) for e in ENTITIES}, lake_root)
-    return ingest_summary(lines)
+        # Filter the listing by the year in each archive's name: only those archives are opened.
+        archives = archives.filter(archive.path_year(F.col("path")).isin(list(years)))
+    lines = archive.member_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        names = entity_header_names(lines)
+        write_lake({e: entity_rows(lines, e, names.get(e, [])) for e in ENTITIES}, lake_root)
+        (
+            ingest_summary(lines)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(f"{lake_root}/_manifest")
+        )
+    finally:
+        lines.unpersist()
+    loaded = spark.read.parquet(f"{lake_root}/_manifest").select("entity", "year", "path", "rows", "columns")
+    return loaded if years is None else loaded.filter(F.col("year").isin(list(years)))
 
 
 def ingest_summary(lines: DataFrame) -> DataFrame:

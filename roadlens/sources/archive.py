@@ -47,6 +47,11 @@ def archive_year(path: str) -> int | None:
     return int(m.group(1)) if m else None
 
 
+def path_year(path: F.Column) -> F.Column:
+    """The four-digit year in an archive's file name, as a Column."""
+    return F.regexp_extract(path, r"([0-9]{4})[^/]*$", 1).try_cast("int")
+
+
 def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], keep_header_lines: bool):
     """Rows for every selected member: one meta row (line 0) and one row per data line."""
     year = archive_year(path)

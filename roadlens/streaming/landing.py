@@ -16,6 +16,7 @@ order, and each micro-batch is loaded into the lake:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,11 +52,12 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root:
     if seen is not None:
         earlier = seen.filter(F.col(BATCH) < batch_id).select("path").distinct()
         new = batch.join(earlier, "path", "left_anti")
-    lines = archive.member_lines(new)
-    frames = {e: ingest.entity_rows(lines, e).withColumn(BATCH, F.lit(batch_id)) for e in ingest.ENTITIES}
+    lines = archive.member_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
+    names = ingest.entity_header_names(lines)
+    frames = {e: ingest.entity_rows(lines, e, names.get(e, [])).withColumn(BATCH, F.lit(batch_id)) for e in ingest.ENTITIES}
     for entity, df in frames.items():
         (
-            df.repartition(ingest.PARTITION)
+            df.hint("rebalance", ingest.PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(ingest.PARTITION, BATCH)
@@ -63,6 +65,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root:
         )
     summary = ingest.ingest_summary(lines).withColumn(BATCH, F.lit(batch_id))
     summary.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{lake_root}/_manifest")
+    lines.unpersist()
 
 
 def start(
