@@ -488,11 +488,22 @@ def qualifying_crash_keys(vehicle: DataFrame, make: str) -> DataFrame:
     return v.filter(F.col("MAKE") == F.lit(make)).select("UNIQ_ID").distinct()
 
 
+def _crash_rows_by_key(crash: DataFrame, *extra: str) -> DataFrame:
+    """Clean crash rows counted and their deaths summed per case key (and extra columns).
+
+    Joining these per-key rows instead of raw rows keeps a crash with many
+    copies to one row in the join.
+    """
+    facts = decoded.crash_facts(crash)
+    return facts.groupBy("UNIQ_ID", *extra).agg(F.count(F.lit(1)).alias("n"), F.sum("Deaths").alias("d"))
+
+
 def make_fatalities_by_state(crash: DataFrame, vehicle: DataFrame, make: str = "Ford") -> DataFrame:
     """Crashes and deaths per state among crashes involving a vehicle of ``make`` (each crash once)."""
-    facts = decoded.crash_facts(crash)
-    hit = facts.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
-    return hit.groupBy("State").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    per_key = _crash_rows_by_key(crash, "STATE_CODE")
+    hit = per_key.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
+    hit = hit.select(_state().alias("State"), "n", "d")
+    return hit.groupBy("State").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
 def yearly_trend(crash: DataFrame, vehicle: DataFrame | None = None, make: str | None = None) -> DataFrame:
@@ -500,9 +511,9 @@ def yearly_trend(crash: DataFrame, vehicle: DataFrame | None = None, make: str |
     if make is None:
         t = code_totals(crash, ["YEAR"]).select(_year().alias("Year"), "n", "d").filter(F.col("Year").isNotNull())
         return t.groupBy("Year").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
-    facts = decoded.crash_facts(crash).filter(F.col("Year").isNotNull())
-    facts = facts.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
-    return facts.groupBy("Year").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    per_key = _crash_rows_by_key(crash, "Year").filter(F.col("Year").isNotNull())
+    hit = per_key.join(qualifying_crash_keys(vehicle, make), "UNIQ_ID", "left_semi")
+    return hit.groupBy("Year").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
 def _mart_vehicle_rows(crash: DataFrame, vehicle: DataFrame) -> DataFrame:

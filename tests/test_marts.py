@@ -31,7 +31,7 @@ def test_left_joins_keep_every_left_row(spark, request, root_name):
     crash, person, vehicle = tables.crash(spark, root), tables.persons(spark, root), tables.vehicles(spark, root)
     acc = decoded.accident_mart(crash)
     # Small thresholds force the salted path for the largest crash.
-    opts = dict(min_rows=20, rows_per_bucket=10)
+    opts = dict(min_rows=20, rows_per_bucket=10, sample_fraction=1.0)
     av = marts.accident_vehicle_mart(crash, vehicle, **opts)
     ap = marts.accident_person_mart(crash, person, **opts)
     pv = marts.person_vehicle_mart(person, vehicle, **opts)
@@ -56,7 +56,7 @@ def test_left_joins_keep_every_left_row(spark, request, root_name):
 
 def test_salted_and_plain_marts_agree(spark, small):
     crash, person = tables.crash(spark, small), tables.persons(spark, small)
-    salted = marts.accident_person_mart(crash, person, min_rows=5, rows_per_bucket=2)
+    salted = marts.accident_person_mart(crash, person, min_rows=5, rows_per_bucket=2, sample_fraction=1.0)
     plain = marts.accident_person_mart(crash, person, min_rows=10**12)
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 

@@ -70,3 +70,18 @@ def test_same_as_decoding_every_row(spark, request, root_name, name):
     crash = tables.crash(spark, request.getfixturevalue(root_name))
     facts = decoded.crash_facts(crash)
     assert rows(getattr(reports, name)(crash)) == rows(brute(facts, name))
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+def test_yearly_trend_for_one_make_counts_each_crash_row_once(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    crash, vehicle = tables.crash(spark, root), tables.vehicles(spark, root)
+    keys = decoded.decoded_vehicles(vehicle).filter(F.col("MAKE") == "Ford").select("UNIQ_ID").distinct().collect()
+    wanted = {r.UNIQ_ID for r in keys}
+    expected = {}
+    for r in decoded.crash_facts(crash).select("UNIQ_ID", "Year", "Deaths").collect():
+        if r.UNIQ_ID in wanted and r.Year is not None:
+            n, d = expected.get(r.Year, (0, None))
+            expected[r.Year] = (n + 1, d if r.Deaths is None else (d or 0) + r.Deaths)
+    got = {r.Year: (r.crashes, r.Fatals) for r in reports.yearly_trend(crash, vehicle, "Ford").collect()}
+    assert got == expected
