@@ -3,7 +3,7 @@
 Each ``roadlens/plans/sql/{query}.sql`` file answers one query with the tables
 registered as views under their own names.  Files whose name starts with an
 underscore are shared fragments; ``{{name}}`` in a query inlines fragment
-``_name.sql``.  The SQL is written apart from the engine's codebook data so a
+``_name.sql``, and ``{{name|a|b}}`` also replaces ``@1``, ``@2`` in it.  The SQL is written apart from the engine's codebook data so a
 wrong rule on one side shows up as a difference.
 """
 
@@ -13,7 +13,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
-_FRAGMENT = re.compile(r"\{\{(\w+)\}\}")
+_FRAGMENT = re.compile(r"\{\{(\w+)((?:\|[^|}]*)*)\}\}")
 
 
 def _expand(text: str, depth: int = 0) -> str:
@@ -22,6 +22,9 @@ def _expand(text: str, depth: int = 0) -> str:
 
     def sub(m: re.Match) -> str:
         frag = (SQL_DIR / f"_{m.group(1)}.sql").read_text()
+        args = m.group(2).split("|")[1:] if m.group(2) else []
+        for i, a in reversed(list(enumerate(args, start=1))):
+            frag = frag.replace(f"@{i}", a)
         return _expand(frag, depth + 1).strip()
 
     return _FRAGMENT.sub(sub, text)
