@@ -17,7 +17,7 @@ _FRAGMENT = re.compile(r"\{\{(\w+)((?:\|[^|}]*)*)\}\}")
 
 
 def _expand(text: str, depth: int = 0) -> str:
-    if depth > 5:
+    if depth > 12:
         raise ValueError("fragments nest too deeply")
 
     def sub(m: re.Match) -> str:

@@ -11,7 +11,7 @@ WITH c AS (
   FROM c
 )
 SELECT
-  yr_txt,
+  yr_txt, WEATHER AS raw_weather, ARR_HOUR AS raw_arr_hour, ARR_MIN AS raw_arr_min, HOSP_HR AS raw_hosp_hr, HOSP_MN AS raw_hosp_mn,
   ST_CASE || substr(yr_txt, 3, 2) AS Case_Number,
   yr AS Year,
   CASE WHEN dp.y <> '' THEN TRY_CAST(printf('%s-%02d-%02d', dp.y, CAST(coalesce(nullif(dp.m, ''), '1') AS INTEGER), CAST(coalesce(nullif(dp.d, ''), '1') AS INTEGER)) AS DATE) END AS Date,
