@@ -120,3 +120,46 @@ def test_csv_export_one_file_per_year(spark, tmp_dir):
     assert out == {1990: (2, 1), 1991: (1, 1), None: (1, 1)}
     back = spark.read.option("header", True).option("escape", '"').csv(f"{tmp_dir}/out").filter("Year = 1990")
     assert sorted(r.v for r in back.collect()) == ["a,b", 'q"x']
+
+
+def _python_reading(rows):
+    """Expected member contents from reading every landed archive directly."""
+    wanted = {"accident.csv", "person.csv", "vehicle.csv"}
+    long, summary = {}, {}
+    for path, content in rows:
+        year = int(os.path.basename(path)[:4])
+        with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for name in zf.namelist():
+                if name.lower() not in wanted:
+                    continue
+                text = zf.read(name).decode("utf-8").replace("\r\n", "\n").replace("\r", "\n")
+                lines = text.split("\n")
+                header, n = lines[0], 0
+                for line in lines[1:]:
+                    if line == "" or line == header:
+                        continue
+                    n += 1
+                    values = line.split(",")
+                    for i, col in enumerate(header.split(",")):
+                        v = values[i] if i < len(values) else None
+                        long[(path, name, n, col)] = v if v != "" else None
+                entity = name.lower()[:-4]
+                cols = len({c for c in header.split(",") if c})
+                summary[(entity, year, path)] = (summary.get((entity, year, path), (0, 0))[0] + n, cols)
+    return long, summary
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+def test_landed_archives_match_a_direct_reading(spark, request, root_name, tmp_dir):
+    root = request.getfixturevalue(root_name)
+    arch = spark.read.parquet(f"{root}/landed_archive.parquet")
+    long, summary = _python_reading([(r.path, bytes(r.content)) for r in arch.select("path", "content").collect()])
+    got_long = {(r.path, r.member, r.line, r.column): r.value for r in ingest.archive_member_scan(arch).collect()}
+    assert got_long == long
+    got = {(r.entity, r.year, r.path): (r.rows, r.columns) for r in ingest.ingest_archives(arch, f"{tmp_dir}/lake").collect()}
+    assert got == summary
+    stored = {(r.entity, r.year): r.rows for r in ingest.lake_summary(spark, f"{tmp_dir}/lake").collect()}
+    per_year = {}
+    for (entity, year, _), (n, _) in summary.items():
+        per_year[(entity, year)] = per_year.get((entity, year), 0) + n
+    assert {k: v for k, v in stored.items()} == {k: v for k, v in per_year.items() if v > 0}
