@@ -12,7 +12,7 @@
     CASE WHEN v.DR_WGT = '997' OR v.DR_HGT IN ('998', '999') THEN NULL ELSE {{int|v.DR_WGT}} END AS DR_WGT,
     {{int|v.DEATHS}} AS DEATHS,
     TRY_CAST(regexp_extract(v.SOURCE_FILE, '([0-9]{4})[^/]*$', 1) AS INTEGER) AS file_year,
-    v.TRAV_SP AS raw_speed
+    v.TRAV_SP AS raw_speed, v.ST_CASE AS raw_case, v.MAKE AS raw_make, v.vy AS vy
   FROM (
     SELECT x.*, coalesce(x.YEAR, regexp_extract(x.SOURCE_FILE, '([0-9]{4})[^/]*$', 1)) AS yr_fill,
            CASE WHEN regexp_full_match(coalesce(x.YEAR, regexp_extract(x.SOURCE_FILE, '([0-9]{4})[^/]*$', 1)), '[0-9]{4}')

@@ -4,11 +4,11 @@ import inspect
 
 import pytest
 
-from roadlens.jobs import forecast, marts, quality, reports
+from roadlens.jobs import forecast, marts, operators, quality, reports
 
 PURE_JOBS = [
     (m.__name__.rsplit(".", 1)[1], name, fn)
-    for m in (reports, marts, quality, forecast)
+    for m in (reports, marts, quality, forecast, operators)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
     if fn.__module__ == m.__name__ and not name.startswith("_") and name not in {"header_row_quarantine", "store_models", "state_fatality_forecast"}
 ]
