@@ -197,3 +197,13 @@ def out_of_state_drivers(spark: SparkSession, root: str) -> DataFrame:
 def big_crash_join_balance(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """People per crash for the crashes with most accident-person mart rows."""
     return reports.big_crash_join_balance(tables.crash(spark, root), tables.persons(spark, root), k)
+
+
+def make_share_by_state_year(spark: SparkSession, root: str) -> DataFrame:
+    """Share of vehicles per make within each crash state and year."""
+    return reports.make_share_by_state_year(tables.crash(spark, root), tables.vehicles(spark, root))
+
+
+def state_rank_change(spark: SparkSession, root: str) -> DataFrame:
+    """Change of each state's deaths rank between consecutive years."""
+    return reports.state_rank_change(tables.crash(spark, root))

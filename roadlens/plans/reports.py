@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import clean, codes
 from roadlens.functions.codebook import decode
-from roadlens.plans import decoded, marts
+from roadlens.plans import decoded, marts, versions
 
 
 def _decade(year: Column) -> Column:
@@ -559,3 +559,31 @@ def big_crash_join_balance(crash: DataFrame, person: DataFrame, k: int = 10) ->
     order = [F.desc("person_rows"), F.asc_nulls_first("Case_Number"), F.asc_nulls_first("Year")]
     top = rows.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "Case_Number", "Year", "person_rows", "fatal_rows")
+
+
+def make_share_by_state_year(crash: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Share of crash-involved vehicles per make label within each crash state and year.
+
+    Vehicles are counted per (case key, file year, make) first; each case key
+    then takes the state of its current crash row ('Unknown' when the crash is
+    missing), so the join carries one row per key and make.
+    """
+    v = decoded.clean_vehicles(vehicle)
+    per_key = v.groupBy(
+        "UNIQ_ID", clean.file_year("SOURCE_FILE").alias("Year"), decode("MAKE", F.col("Y"), codes.MAKE).alias("Make")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    states = versions.latest_rows(
+        decoded.clean_crashes(crash).select("UNIQ_ID", "LOADED_AT", "SOURCE_FILE", "STATE"), ["UNIQ_ID"], ["LOADED_AT", "SOURCE_FILE"]
+    ).select("UNIQ_ID", _state("STATE").alias("State"))
+    joined = per_key.join(states, "UNIQ_ID", "left").withColumn("State", F.coalesce("State", F.lit("Unknown")))
+    counts = joined.groupBy("State", "Year", "Make").agg(F.sum("n").cast("bigint").alias("vehicles"))
+    total = F.sum("vehicles").over(Window.partitionBy("State", "Year"))
+    return counts.withColumn("share", F.col("vehicles") / total)
+
+
+def state_rank_change(crash: DataFrame) -> DataFrame:
+    """Each state's deaths rank per year next to its rank the year before (positive change = moved up)."""
+    ranks = state_share_of_nation(crash).select("State", "Year", "rank")
+    prev = ranks.select("State", (F.col("Year") + 1).alias("Year"), F.col("rank").alias("prev_rank"))
+    out = ranks.join(prev, ["State", "Year"], "left")
+    return out.select("State", "Year", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).cast("int").alias("change"))
