@@ -17,7 +17,7 @@ can never both match.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,6 @@ class Codebook:
     name: str
     rules: tuple[Rule, ...]
     fallback: str | None = RAW
-    _by_code: dict = field(default=None, compare=False, repr=False)
 
     @staticmethod
     def build(name: str, rules: Iterable[tuple], fallback: str | None = RAW) -> Codebook:

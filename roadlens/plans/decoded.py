@@ -174,24 +174,21 @@ def accident_mart(crash: DataFrame, repair: bool = False) -> DataFrame:
     )
 
 
-def _entity_year(repair: bool) -> tuple:
-    """(year text, integer year) of a person or vehicle row.
+def _entity_year_text(repair: bool):
+    """Year text of a person or vehicle row.
 
     A NULL YEAR takes the year in the row's file name.  The key uses the stored
     text as is (a two-digit year adds nothing to the key) unless ``repair``
     expands it first.
     """
     filled = F.coalesce(F.col("YEAR"), clean.file_year("SOURCE_FILE").cast("string"))
-    if repair:
-        filled = clean.expand_year(filled)
-    return filled, clean.year_number(filled)
+    return clean.expand_year(filled) if repair else filled
 
 
 def clean_persons(person: DataFrame, repair: bool = False) -> DataFrame:
     """Person rows without header rows, with YEAR_TEXT, Y and UNIQ_ID added."""
     df = drop_header_rows(person, "AGE", repair)
-    year_text, _ = _entity_year(repair)
-    df = df.withColumn("YEAR_TEXT", year_text)
+    df = df.withColumn("YEAR_TEXT", _entity_year_text(repair))
     return df.withColumns({"Y": clean.year_number("YEAR_TEXT"), "UNIQ_ID": clean.case_key("ST_CASE", "YEAR_TEXT")})
 
 
@@ -215,8 +212,7 @@ def decoded_persons(person: DataFrame, repair: bool = False) -> DataFrame:
 def clean_vehicles(vehicle: DataFrame, repair: bool = False) -> DataFrame:
     """Vehicle rows without header rows, with YEAR_TEXT, Y and UNIQ_ID added."""
     df = drop_header_rows(vehicle, "ST_CASE", repair)
-    year_text, _ = _entity_year(repair)
-    df = df.withColumn("YEAR_TEXT", year_text)
+    df = df.withColumn("YEAR_TEXT", _entity_year_text(repair))
     return df.withColumns({"Y": clean.year_number("YEAR_TEXT"), "UNIQ_ID": clean.case_key("ST_CASE", "YEAR_TEXT")})
 
 

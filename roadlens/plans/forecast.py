@@ -23,9 +23,6 @@ from pyspark.sql import types as T
 from roadlens import ship_code
 from roadlens.operators import arima
 
-Z_90 = NormalDist().inv_cdf(0.95)
-
-
 def gap_fill(series: DataFrame, id_col: str = "State", period: str = "Year", value: str = "Fatals") -> DataFrame:
     """Regular yearly series: repeats summed, interior missing periods filled on a straight line.
 
