@@ -156,7 +156,12 @@ def register_external_tables(spark: SparkSession, lake_root: str, suffix: str =
     parts = []
     for e in ENTITIES:
         name = f"{e}{suffix}"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if spark.catalog.tableExists(name):
+            kind = spark.catalog.getTable(name).tableType
+            if kind != "EXTERNAL":
+                raise RuntimeError(f"{name} exists as a {kind} table; only an external table is replaced")
+            # Dropping an external table removes its definition only; the lake files stay.
+            spark.sql(f"DROP TABLE {name}")
         spark.catalog.createTable(name, path=f"{lake_root}/{e}", source="parquet")
         spark.catalog.recoverPartitions(name)
         t = spark.table(name)
