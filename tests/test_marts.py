@@ -89,3 +89,17 @@ def test_decoded_views_plan_has_no_python(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+@pytest.mark.parametrize("job", ["accident_mart", "decoded_persons", "decoded_vehicles", "repaired_accident_mart"])
+def test_same_rows_with_ansi_on_and_off(spark, odd, job):
+    fn = getattr(jobs, job)
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = sorted(map(lambda r: tuple(str(x) for x in r), fn(spark, odd).collect()))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = sorted(map(lambda r: tuple(str(x) for x in r), fn(spark, odd).collect()))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert on == off
