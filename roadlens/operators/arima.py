@@ -239,6 +239,9 @@ def forecast(model: ArimaModel, horizon: int = 3, level: float = 0.9) -> list[tu
                 new = lasts[k] + new
                 lasts[k] = new
             values.append(new)
+    if not all(math.isfinite(v) for v in values):
+        # A numerically unstable fit: fall back to the last observed value.
+        return [(h, None if last is None else last + h, float(y[-1]), None, None, None) for h in range(1, horizon + 1)]
     z = NormalDist().inv_cdf(0.5 + level / 2)
     psi = psi_weights(model.ar, model.ma, model.d, horizon)
     sigma = math.sqrt(model.variance)

@@ -87,3 +87,9 @@ def test_arima_intervals_widen(spark, small):
         rows.sort(key=lambda r: r.h)
         se = [r.std_error for r in rows if r.std_error is not None]
         assert se == sorted(se)
+
+
+def test_unstable_fit_falls_back_to_last_value():
+    m = arima.ArimaModel(p=1, d=0, q=0, intercept=float("inf"), ar=[0.5], variance=1.0, status="ok", n=5, last_period=2000, history=[1.0, 2.0, 3.0])
+    out = arima.forecast(m, 3)
+    assert [r[2] for r in out] == [3.0, 3.0, 3.0] and out[0][3] is None
