@@ -61,3 +61,14 @@ def test_conform_steps(spark):
     assert conform.drop_null_period(df, "year").count() == 1
     pos = conform.union_by_position([df, df.select("STATE", "year")], ["a", "b"])
     assert pos.columns == ["a", "b"] and pos.count() == 4
+
+
+def test_csv_to_parquet_infers_types_and_overwrite_replaces(spark, tmp_dir):
+    write_text(f"{tmp_dir}/in/1990_person.csv", "ST_CASE,AGE,SEX\n10001,007,1\n10002,35,2\n")
+    files.csv_to_parquet(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    df = spark.read.parquet(f"{tmp_dir}/out")
+    assert dict(df.dtypes)["AGE"] == "int"
+    assert sorted(r.AGE for r in df.collect()) == [7, 35]
+    files.parquet_overwrite(df.filter("AGE > 10"), f"{tmp_dir}/copy")
+    files.parquet_overwrite(df, f"{tmp_dir}/copy")
+    assert spark.read.parquet(f"{tmp_dir}/copy").count() == 2
