@@ -163,3 +163,15 @@ def test_landed_archives_match_a_direct_reading(spark, request, root_name, tmp_d
     for (entity, year, _), (n, _) in summary.items():
         per_year[(entity, year)] = per_year.get((entity, year), 0) + n
     assert {k: v for k, v in stored.items()} == {k: v for k, v in per_year.items() if v > 0}
+
+
+def test_scan_landing_folder_with_binary_files(spark, archives, tmp_dir):
+    for r in archives.collect():
+        path = os.path.join(tmp_dir, "landing", r.path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(bytes(r.content))
+    listed = archive.scan_archives(spark, f"{tmp_dir}/landing")
+    assert listed.count() == 2
+    got = {(r.entity, r.year): r.rows for r in ingest.ingest_archives(listed, f"{tmp_dir}/lake").collect()}
+    assert got[("accident", 1990)] == 2 and got[("person", 1991)] == 2

@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from roadlens.operators import conform
 from roadlens.sources import files
