@@ -185,10 +185,17 @@ def consolidate_entity_csv(lines: DataFrame, entity: str) -> DataFrame:
 
 
 def consolidate_csv(archives: DataFrame, out_root: str) -> None:
-    """Write one consolidated all-string Parquet dataset per entity, overwriting."""
-    lines = archive.member_lines(archives, keep_header_lines=True)
-    for e in ENTITIES:
-        consolidate_entity_csv(lines, e).write.mode("overwrite").parquet(f"{out_root}/{e}")
+    """Write one consolidated Parquet dataset per entity, overwriting.
+
+    Every stored column is text; the file's year is kept in the folder layout
+    (``file_year=...``), not as a column.
+    """
+    lines = archive.member_lines(archives, keep_header_lines=True).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for e in ENTITIES:
+            consolidate_entity_csv(lines, e).write.mode("overwrite").partitionBy(PARTITION).parquet(f"{out_root}/{e}")
+    finally:
+        lines.unpersist()
 
 
 def export_csv_by_year(df: DataFrame, out_path: str, by: str = "Year") -> None:

@@ -175,3 +175,15 @@ def test_scan_landing_folder_with_binary_files(spark, archives, tmp_dir):
     assert listed.count() == 2
     got = {(r.entity, r.year): r.rows for r in ingest.ingest_archives(listed, f"{tmp_dir}/lake").collect()}
     assert got[("accident", 1990)] == 2 and got[("person", 1991)] == 2
+
+
+def test_consolidated_files_store_text_only(spark, archives, tmp_dir):
+    import pyarrow.parquet as pq
+
+    ingest.consolidate_csv(archives, tmp_dir)
+    for entity in ("accident", "person", "vehicle"):
+        for dirpath, _, names in os.walk(f"{tmp_dir}/{entity}"):
+            for n in names:
+                if n.endswith(".parquet"):
+                    schema = pq.read_schema(os.path.join(dirpath, n))
+                    assert all(str(t) == "string" for t in schema.types), (entity, schema)
