@@ -42,17 +42,22 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     return forecast.backtest(_series(spark, root).drop("filled"))
 
 
-def arima_fit(spark: SparkSession, root: str, max_order: int = 5) -> DataFrame:
-    """One automatically ordered ARIMA per state on yearly deaths."""
-    return forecast.arima_fit(_series(spark, root).drop("filled"), max_order)
-
-
 def store_models(spark: SparkSession, models: DataFrame, path: str) -> DataFrame:
     """Write the model table to ``path``, replacing earlier models, and read it back."""
     models.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def arima_fit(spark: SparkSession, root: str, max_order: int = 5, model_path: str | None = None) -> DataFrame:
+    """Fit one automatically ordered ARIMA per state on yearly deaths and store the model table.
+
+    The models go to ``model_path`` (a fresh shared folder by default), replacing
+    any models stored there; the stored table is returned.
+    """
+    path = model_path or f"{run_dir(spark, 'arima_models')}/models"
+    return store_models(spark, forecast.arima_fit(_series(spark, root).drop("filled"), max_order), path)
+
+
 def arima_evaluate(spark: SparkSession, root: str) -> DataFrame:
     """Fit diagnostics per state model."""
     return forecast.arima_evaluate(arima_fit(spark, root))
@@ -70,6 +75,5 @@ def arima_forecast(spark: SparkSession, root: str, horizon: int = 3, level: floa
 
 def state_fatality_forecast(spark: SparkSession, root: str, model_path: str | None = None, horizon: int = 3) -> DataFrame:
     """Whole forecast job: fit and store one ARIMA per state, forecast, round, sum and sort."""
-    path = model_path or f"{run_dir(spark, 'arima_models')}/models"
-    models = store_models(spark, arima_fit(spark, root), path)
+    models = arima_fit(spark, root, model_path=model_path)
     return forecast.forecast_report(forecast.arima_forecast(models, horizon, 0.9))

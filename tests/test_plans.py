@@ -10,7 +10,7 @@ PURE_JOBS = [
     (m.__name__.rsplit(".", 1)[1], name, fn)
     for m in (reports, marts, quality, forecast, operators)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
-    if fn.__module__ == m.__name__ and not name.startswith("_") and name not in {"header_row_quarantine", "store_models", "state_fatality_forecast"}
+    if fn.__module__ == m.__name__ and not name.startswith("_") and name not in {"header_row_quarantine", "store_models", "state_fatality_forecast", "arima_fit", "arima_evaluate", "arima_coefficients", "arima_forecast"}
 ]
 
 
