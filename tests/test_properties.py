@@ -25,9 +25,11 @@ def rows(df):
     big=st.lists(st.tuples(keys, st.integers(0, 3)), max_size=60),
     other=st.lists(st.tuples(keys, st.integers(0, 3)), max_size=12),
     how=st.sampled_from(["inner", "left", "right", "left_semi", "left_anti"]),
+    other_hot=st.integers(0, 30),
 )
-def test_salted_join_equals_plain_join(spark, big, other, how):
-    big = big + [("hot", i % 4) for i in range(40)]
+def test_salted_join_equals_plain_join(spark, big, other, how, other_hot):
+    big = big + [("hot", i % 4) for i in range(40)] + [("ohot", 1)]
+    other = other + [("ohot", i % 3) for i in range(other_hot)]
     b = spark.createDataFrame(big, "k string, v int")
     o = spark.createDataFrame(other, "k string, w int")
     got = balanced_join(b, o, ["k"], how, min_rows=5, rows_per_bucket=3, sample_fraction=1.0)
