@@ -62,7 +62,7 @@ def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], ke
                 continue
             entity = name.lower()[: -len(".csv")]
             with zf.open(info) as fh:
-                text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="")
+                text = io.TextIOWrapper(fh, encoding="utf-8-sig", errors="replace", newline="")
                 header = None
                 n = 0
                 for raw in text:

@@ -95,3 +95,26 @@ def test_replayed_batch_changes_nothing(spark, tmp_dir):
         current.store_batch(current.newest_versions(current.crash_versions(second)), 1, root)
     got = {(r.Year, r.State): r.Fatals for r in current.totals(spark, root).collect()}
     assert got == {(1990, "California"): 1, (1990, "Texas"): 5}
+
+
+def test_restart_after_more_loads_land(spark, crash_loads, tmp_dir):
+    crash, src = crash_loads
+    names = sorted(os.listdir(src))
+    live = f"{tmp_dir}/live"
+    os.makedirs(live)
+    half = len(names) // 2
+    for n in names[:half]:
+        os.link(f"{src}/{n}", f"{live}/{n}")
+    table, ckpt = f"{tmp_dir}/cur", f"{tmp_dir}/ck_live"
+    state, ckpt2 = f"{tmp_dir}/st", f"{tmp_dir}/ck_live2"
+    current.upsert(spark, live, table, ckpt, crash.schema, max_files_per_trigger=1).awaitTermination()
+    current.state_year_deaths(spark, live, state, ckpt2, crash.schema, max_files_per_trigger=1).awaitTermination()
+    # The stream stops; later loads land; the restarted stream picks up only those.
+    for n in names[half:]:
+        os.link(f"{src}/{n}", f"{live}/{n}")
+    current.upsert(spark, live, table, ckpt, crash.schema, max_files_per_trigger=1).awaitTermination()
+    current.state_year_deaths(spark, live, state, ckpt2, crash.schema, max_files_per_trigger=1).awaitTermination()
+    assert rows(current.current_table(spark, table)) == rows(versions.crash_latest_version(crash))
+    latest = versions.current_crashes(crash)
+    expected = reports.fatalities_by_state_year(latest.select(*[c for c in crash.columns if c in latest.columns]))
+    assert rows(current.totals(spark, state)) == rows(expected.select("Year", "State", "Fatals"))
