@@ -207,3 +207,18 @@ def make_share_by_state_year(spark: SparkSession, root: str) -> DataFrame:
 def state_rank_change(spark: SparkSession, root: str) -> DataFrame:
     """Change of each state's deaths rank between consecutive years."""
     return reports.state_rank_change(tables.crash(spark, root))
+
+
+def location_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes and deaths per 0.1-degree cell and year."""
+    return reports.location_hotspots(tables.crash(spark, root))
+
+
+def night_crash_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of crashes in dark conditions per state and decade."""
+    return reports.night_crash_share(tables.crash(spark, root))
+
+
+def ems_response_by_rural_urban(spark: SparkSession, root: str) -> DataFrame:
+    """EMS response minutes per year and rural/urban class."""
+    return reports.ems_response_by_rural_urban(tables.crash(spark, root))

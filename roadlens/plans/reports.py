@@ -587,3 +587,49 @@ def state_rank_change(crash: DataFrame) -> DataFrame:
     prev = ranks.select("State", (F.col("Year") + 1).alias("Year"), F.col("rank").alias("prev_rank"))
     out = ranks.join(prev, ["State", "Year"], "left")
     return out.select("State", "Year", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).cast("int").alias("change"))
+
+
+def location_hotspots(crash: DataFrame) -> DataFrame:
+    """Crashes and deaths per 0.1-degree coordinate cell and year, valid coordinates only.
+
+    Coordinates are rounded half up as decimals (no floating-point ties); each
+    cell also gets its rank within the year by crashes (ties share a rank).
+    """
+    facts = decoded.crash_facts(crash)
+    lat = F.col("LATITUDE").try_cast("decimal(12,7)")
+    lon = F.col("LONGITUD").try_cast("decimal(12,7)")
+    sentinel = F.col("LATITUDE").isin("77.7777", "88.8888", "99.9999", "88888888") | F.col("LONGITUD").isin(
+        "777.7777", "888.8888", "999.9999", "999.99999"
+    )
+    valid = lat.isNotNull() & lon.isNotNull() & ~sentinel & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
+    cells = facts.filter(valid).select(
+        "Year", F.round(lat, 1).alias("lat_cell"), F.round(lon, 1).alias("lon_cell"), "Deaths"
+    )
+    counts = cells.groupBy("Year", "lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("crashes"), _deaths_sum().alias("Fatals"))
+    w = Window.partitionBy("Year").orderBy(F.desc("crashes"))
+    return counts.withColumn("rank", F.rank().over(w).cast("int"))
+
+
+def night_crash_share(crash: DataFrame) -> DataFrame:
+    """Share of crashes in dark light conditions (any 'Dark' label of the era) per state and decade."""
+    t = code_totals(crash, ["STATE", "YEAR", "LGT_COND"]).select(
+        _state().alias("State"),
+        _decade(_year()).alias("decade"),
+        decode("LGT_COND", _year(), codes.LIGHT).startswith("Dark").alias("dark"),
+        "n",
+    )
+    out = t.groupBy("State", "decade").agg(
+        F.sum("n").alias("crashes"), F.sum(F.when(F.col("dark"), F.col("n")).otherwise(F.lit(0))).alias("dark_crashes")
+    )
+    return out.withColumn("share", F.col("dark_crashes") / F.col("crashes"))
+
+
+def ems_response_by_rural_urban(crash: DataFrame) -> DataFrame:
+    """Count, mean and exact median of EMS response minutes per year and rural/urban class."""
+    m = ems_minutes(crash)
+    m = m.withColumn("Rural_Or_Urban", rural_urban_label(m))
+    return m.groupBy("Year", "Rural_Or_Urban").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("minutes").alias("mean_minutes"),
+        F.median("minutes").cast("double").alias("median_minutes"),
+    )

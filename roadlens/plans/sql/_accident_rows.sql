@@ -12,7 +12,7 @@ WITH c AS (
 )
 SELECT
   yr_txt, ST_CASE AS raw_case, STATE AS raw_state, DAY_WEEK AS raw_day, LGT_COND AS raw_light, TYP_INT AS raw_int,
-  MAN_COLL AS raw_coll, REL_ROAD AS raw_road, ru AS raw_ru, rt AS raw_rt, rj AS raw_rj, WEATHER AS raw_weather, ARR_HOUR AS raw_arr_hour, ARR_MIN AS raw_arr_min, HOSP_HR AS raw_hosp_hr, HOSP_MN AS raw_hosp_mn,
+  MAN_COLL AS raw_coll, REL_ROAD AS raw_road, ru AS raw_ru, rt AS raw_rt, rj AS raw_rj, WEATHER AS raw_weather, NOT_HOUR AS raw_not_hour, NOT_MIN AS raw_not_min, ARR_HOUR AS raw_arr_hour, ARR_MIN AS raw_arr_min, HOSP_HR AS raw_hosp_hr, HOSP_MN AS raw_hosp_mn,
   ST_CASE || substr(yr_txt, 3, 2) AS Case_Number,
   yr AS Year,
   CASE WHEN dp.y <> '' THEN TRY_CAST(printf('%s-%02d-%02d', dp.y, CAST(coalesce(nullif(dp.m, ''), '1') AS INTEGER), CAST(coalesce(nullif(dp.d, ''), '1') AS INTEGER)) AS DATE) END AS Date,
