@@ -85,3 +85,15 @@ def test_yearly_trend_for_one_make_counts_each_crash_row_once(spark, request, ro
             expected[r.Year] = (n + 1, d if r.Deaths is None else (d or 0) + r.Deaths)
     got = {r.Year: (r.crashes, r.Fatals) for r in reports.yearly_trend(crash, vehicle, "Ford").collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("root_name", ["small", "odd"])
+def test_pivot_cells_equal_deaths_per_state_and_year(spark, request, root_name):
+    crash = tables.crash(spark, request.getfixturevalue(root_name))
+    wide = {r["Year"]: r.asDict() for r in reports.state_year_pivot(crash).collect()}
+    long = {(r.Year, r.State): r.Fatals for r in reports.fatalities_by_state_year(crash).collect()}
+    assert set(wide) == {y for y, _ in long}
+    for year, row in wide.items():
+        for state, value in row.items():
+            if state != "Year":
+                assert value == long.get((year, state)), (year, state)
