@@ -187,3 +187,12 @@ def test_consolidated_files_store_text_only(spark, archives, tmp_dir):
                 if n.endswith(".parquet"):
                     schema = pq.read_schema(os.path.join(dirpath, n))
                     assert all(str(t) == "string" for t in schema.types), (entity, schema)
+
+
+def test_year_filters_prune_lake_partitions(spark, archives, tmp_dir):
+    lake = f"{tmp_dir}/lake"
+    ingest.ingest_archives(archives, lake)
+    df = spark.read.parquet(f"{lake}/person").filter(F.col("file_year") == 1991)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(file_year" in plan and "(file_year" in plan
+    assert df.count() == 2
