@@ -178,6 +178,14 @@ def auto_arima(y: list[float], last_period: int | None, max_order: int = 5, orde
     if best is None:
         return ArimaModel(status="failed", d=d, n=n, last_period=last_period, history=[float(v) for v in y])
     _, p, q, const, c, ar, ma, e, var, ll, aic = best
+    # Orders are compared on a common sample; the chosen order is then
+    # re-estimated on every point it can use.
+    own_start = max(p, long_ar + q if q else 0)
+    if own_start < start:
+        refit = fit_arma(w, p, q, const, own_start, long_ar)
+        if refit is not None:
+            c, ar, ma, e = refit
+            var, ll, aic = _gaussian_fit(e[own_start:], p + q + int(const))
     tail = max(p + d, 1) + d
     return ArimaModel(
         p=p, d=d, q=q, has_drift=bool(const and d == 1), intercept=c, ar=ar, ma=ma, variance=var,

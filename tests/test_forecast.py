@@ -93,3 +93,13 @@ def test_unstable_fit_falls_back_to_last_value():
     m = arima.ArimaModel(p=1, d=0, q=0, intercept=float("inf"), ar=[0.5], variance=1.0, status="ok", n=5, last_period=2000, history=[1.0, 2.0, 3.0])
     out = arima.forecast(m, 3)
     assert [r[2] for r in out] == [3.0, 3.0, 3.0] and out[0][3] is None
+
+
+def test_fixed_random_walk_with_drift_equals_the_closed_form(spark):
+    rng = np.random.default_rng(3)
+    ys = list(np.cumsum(rng.normal(2, 4, 25)) + 300)
+    m = arima.auto_arima(ys, 2000, orders=(0, 1, 0))
+    fitted = [v for _, _, v, *_ in arima.forecast(m, 3)]
+    rows = [("S", 1976 + i, float(y)) for i, y in enumerate(ys)]
+    closed = [r.value for r in forecast.drift_forecast(series(spark, rows)).orderBy("h").collect()]
+    assert fitted == pytest.approx(closed)
