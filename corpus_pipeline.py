@@ -16,8 +16,8 @@ from roadlens.session import run_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; the trusted texts are the marked ones among them."""
-    verdicts = quality.quality_rules(docs, jobs.trusted_documents(docs, jobs.table(spark, sf_dir, "labels")))
-    return docs.join(verdicts.filter("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    verdicts = quality.quality_rules(docs, jobs.trusted_documents(docs, jobs.table(spark, sf_dir, "labels")), carry=True)
+    return verdicts.filter("kept").select("row.*")
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.storage import stored
-
 SLOTS = 10_000
 #: Mean log ratio below which a text is rejected; trusted texts stay well above it.
 LEAST_SCORE = -0.5
@@ -69,7 +67,7 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.expr(f"coalesce(aggregate({covered}, 0L, (n, x) -> n + x), 0L)"))
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE) -> DataFrame:
+def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE, carry: bool = False) -> DataFrame:
     """Measures and verdict for every row of ``docs``.
 
     Returns ``(<id_col>, n_words, word_chars, n_symbols, n_dup_lines,
@@ -77,18 +75,20 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     fewer than 10 words or with more than a fifth of its words in repeated
     five-word windows; the others are kept when ``score``, the mean log ratio
     of their n-grams, is at least ``least_score``.  A null text counts as
-    empty: no words, score 0, rejected.  Other columns are ignored, and
-    repeated rows are judged alike.
+    empty: no words, score 0, rejected.  Repeated rows are judged alike.  Other
+    columns are ignored, unless ``carry`` asks for the whole input row in a
+    column ``row``, which saves joining the verdicts back.
     """
     ratios = log_ratios(trusted, docs, text_col).scalar()
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \x09-\x0D]"))
-    df = _hashed(docs, text_col, F.col(id_col), F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"))
+    df = _hashed(docs, text_col, F.col(id_col), F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"), F.struct(*docs.columns).alias("row"))
     df = df.withColumn("_slots", _slots()).withColumn("_ratios", ratios)
     df = _repeated_words(df)
     n_words = F.size("_words").cast("long")
     df = df.select(
         id_col,
+        "row",
         n_words.alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -98,5 +98,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     df = df.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-    # Stored, as a filter on the verdict would otherwise be pushed below the arrays and rebuild them per element.
-    return stored(df, "quality")
+    columns = [c for c in df.columns if c != "row"]
+    # The partition number is no constant for the optimizer, which therefore leaves a filter on the verdict above
+    # this projection instead of rebuilding the arrays inside it for every element.
+    whole = F.when(F.spark_partition_id() >= 0, F.struct(*df.columns)).alias("_")
+    return df.select(whole).select(*(F.col(f"_.{c}") for c in (df.columns if carry else columns)))

@@ -29,7 +29,7 @@ from roadlens.llm.wavelet import WaveletMatrix
 SHARD_IDS = 2_000_000
 END_ID = 0
 #: Tokenized pieces of text that a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 TEXTS_AT_ONCE = 256
 #: A shard's number is its partition's, shifted by this, plus its place there; numbers ascend with the documents.
 PARTITION_BITS = 32
@@ -144,6 +144,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
     ordered.mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
+    shared.destroy()
 
 
 def shard_starts(spark: SparkSession, path: str) -> DataFrame:
