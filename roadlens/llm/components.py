@@ -36,6 +36,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     either direction.  An empty edge table gives an empty result.
     """
     state = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).filter("u <> v").distinct()
+    state = stored(state, "components")
     before = None
     while True:
         state = stored(_small_star(_large_star(state)).distinct(), "components")

@@ -8,10 +8,10 @@ link is confirmed on the full sets.
 
 Groups of copies stay cheap.  Equal sets are collapsed first.  Within a band's
 bucket every document is compared with the bucket's most central document only,
-the one that shares buckets with the most others.  Pairs inside a bucket are
-tried only between documents that have not become one component that way, and
-only where both have enough shingles in common with any other document to reach
-the threshold at all.
+the one that shares buckets with the most others.  Where a bucket's documents
+have not become one component that way, the remaining links among them are found
+exactly: a link's first common shingle, from rare to frequent, stands so early in
+both sets that enough of them is left to reach the threshold.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,8 +172,12 @@ def _likely(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
     return near.select("a", "b", _estimate("r_a", "r_b", "n_a", "n_b").alias("estimate")).filter(F.col("estimate") >= percent / 100 - MARGIN)
 
 
-def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """``(id, own)``: how many of a document's shingles no other of these documents has."""
+def _prefixes(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """``(id, shingle, total, place)``: each text's rarest shingles, as many as a link needs to share one of.
+
+    ``place`` is the shingle's position among the ``total`` of its text from
+    rare to frequent.  Shingles of a single text are counted but left out.
+    """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,9 +191,13 @@ def _own_shingles(texts: DataFrame, size: int) -> DataFrame:
 
     schema = T.StructType([T.StructField("id", texts.schema["id"].dataType), T.StructField("shingle", T.LongType())])
     rows = texts.select("id", "text").mapInArrow(spread, schema)
-    single = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id")).filter("n = 1")
-    own = single.groupBy("id").agg(F.count("*").alias("own"))
-    return texts.select("id").distinct().join(own, "id", "left").select("id", F.coalesce("own", F.lit(0)).alias("own"))
+    rows = stored(rows, "near_duplicates/shingles")
+    spread_out = rows.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    totals = rows.groupBy("id").agg(F.count("*").alias("total"))
+    order = Window.partitionBy("id").orderBy("texts", "shingle")
+    shared = rows.join(spread_out, "shingle").withColumn("k", F.row_number().over(order)).withColumn("n", F.count("*").over(Window.partitionBy("id")))
+    placed = shared.join(totals, "id").select("id", "shingle", "total", (F.col("total") - F.col("n") + F.col("k") - 1).alias("place"))
+    return placed.filter(f"100 * (total - place) >= {percent} * total")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -221,13 +229,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     placed = members.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("label"))
     placed = stored(placed, "near_duplicates/placed")
     split = placed.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("band")
-    apart = stored(placed.join(split, "band"), "near_duplicates/apart")
-    sizes = distinct.select("id", "n_shingles").join(_own_shingles(texts.join(apart.select("id").distinct(), "id", "left_semi"), size), "id")
-    apart = apart.join(sizes, "id")
-    bound = f"{100 + percent} * least(p.n_shingles - p.own, q.n_shingles - q.own) >= {percent} * (p.n_shingles + q.n_shingles)"
-    rest = apart.alias("p").join(apart.alias("q"), F.expr(f"p.band = q.band and p.label < q.label and {bound}"))
+    apart = stored(placed.join(split, "band").select("id", "label").distinct(), "near_duplicates/apart")
+    rare = stored(_prefixes(texts.join(apart, "id", "left_semi"), size, percent).join(apart, "id"), "near_duplicates/rare")
+    # What two sets can still share from their first common shingle on must be enough for a link.
+    enough = f"{100 + percent} * least(p.total - p.place, q.total - q.place) >= {percent} * (p.total + q.total)"
+    rest = rare.alias("p").join(rare.alias("q"), F.expr(f"p.shingle = q.shingle and p.label < q.label and {enough}"))
     rest = rest.select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct()
     more = _confirmed(stored(_likely(rest, distinct, percent).select("a", "b"), "near_duplicates/rest"), texts, size, percent)
+    more = stored(more, "near_duplicates/more")
 
     final = connected_components(links.unionAll(more), "a", "b").withColumnRenamed("node", "id")
     groups = distinct.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
