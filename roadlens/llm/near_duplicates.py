@@ -136,7 +136,7 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.
     return (low + high) / 2
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
     rows = [np.frombuffer(b"".join(x), dtype=np.uint16).reshape(len(x), -1) for x in (a, b)]
     return pd.Series(estimated_similarity(*rows, n_a.to_numpy(float), n_b.to_numpy(float)))
@@ -145,7 +145,7 @@ def _estimate(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets reach the threshold."""
 
-    @F.pandas_udf("boolean")
+    @F.pandas_udf(T.BooleanType())
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
         out, last, one = [], None, set()
         for x, y in zip(a, b):

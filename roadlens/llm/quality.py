@@ -44,14 +44,17 @@ def _chances(docs: DataFrame, text_col: str, name: str) -> DataFrame:
 
 
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text_col: str = "text") -> DataFrame:
-    """One row with ``ratios``: per slot the log of trusted over corpus chance, each count raised by one."""
+    """One row with ``ratios``: per slot the log of trusted over corpus chance.
+
+    The trusted counts are topped up with ``SLOTS`` draws from the corpus, so a
+    small trusted set says little and an empty one nothing (all ratios are 0).
+    """
     spark = corpus.sparkSession
     table = spark.range(SLOTS).withColumnRenamed("id", "slot")
     table = table.join(_chances(trusted, text_col, "t"), "slot", "left").join(_chances(corpus, text_col, "c"), "slot", "left").fillna(0)
-    # Without any trusted text there is nothing to compare with, and every ratio is 0.
-    sums = F.struct((F.sum("t") + SLOTS).alias("t"), (F.sum("c") + SLOTS).alias("c")).alias("n")
+    sums = F.struct(F.sum("t").alias("t"), (F.sum("c") + SLOTS).alias("c")).alias("n")
     rows = F.sort_array(F.collect_list(F.struct("slot", "t", "c"))).alias("rows")
-    ratio = f"transform(rows, r -> IF(n.t = {SLOTS}, 0D, ln((r.t + 1) / n.t) - ln((r.c + 1) / n.c)))"
+    ratio = f"transform(rows, r -> ln((r.t * n.c / (r.c + 1) + {SLOTS}) / (n.t + {SLOTS})))"
     return table.agg(sums, rows).select(F.expr(ratio).alias("ratios"))
 
 
