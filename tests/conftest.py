@@ -27,19 +27,17 @@ def odd(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    work = tempfile.mkdtemp(prefix="roadlens-tests-")
     builder = (
         SparkSession.builder.master("local[4]")
         .appName("roadlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", work)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
-        work = tempfile.mkdtemp(prefix="roadlens-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
     yield session
 
 
