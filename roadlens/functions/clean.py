@@ -186,6 +186,11 @@ def cast_count(value: ColumnLike) -> Column:
     return _c(value).try_cast("int")
 
 
+def lenient_count(value: ColumnLike) -> Column:
+    """Number text to integer, a fraction cut off (``2.0`` gives 2); other text gives NULL."""
+    return _c(value).try_cast("decimal(38,9)").try_cast("int")
+
+
 def cast_flag(value: ColumnLike) -> Column:
     """'1' is true, '0' is false; other codes give NULL."""
     return _c(value).try_cast("boolean")

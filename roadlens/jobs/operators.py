@@ -35,10 +35,9 @@ def fill_missing_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_year(spark: SparkSession, root: str) -> DataFrame:
-    """Vehicle rows whose YEAR is missing take the year of their file."""
-    v = tables.vehicles(spark, root)
-    return v.select("ST_CASE", "VEH_NO", "SOURCE_FILE", F.col("YEAR").alias("stored_year"),
-                    F.coalesce("YEAR", clean.file_year("SOURCE_FILE").cast("string")).alias("YEAR"))
+    """Vehicle rows with a year column: the file's year where the table has none; NULL years stay NULL."""
+    v = conform.default_year(tables.vehicles(spark, root), clean.file_year("SOURCE_FILE"))
+    return v.select("ST_CASE", "VEH_NO", "SOURCE_FILE", "YEAR")
 
 
 def conform_strings(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +148,7 @@ def fatal_flag(spark: SparkSession, root: str) -> DataFrame:
 def clean_age(spark: SparkSession, root: str) -> DataFrame:
     """Person ages cleaned."""
     p = decoded.clean_persons(tables.persons(spark, root))
-    return p.select("ST_CASE", "AGE", clean.clean_age("AGE", F.col("Y")).alias("age"))
+    return p.select("ST_CASE", "AGE", clean.clean_age("AGE", F.col("Y")).alias("clean_age"))
 
 
 def travel_speed(spark: SparkSession, root: str) -> DataFrame:
@@ -172,7 +171,7 @@ def cast_counts(spark: SparkSession, root: str) -> DataFrame:
     """Crash count columns as integers."""
     c = _crash(spark, root)
     cols = ["PERSONS", "FATALS", "DRUNK_DR", "VE_FORMS", "VE_TOTAL", "PERMVIT", "PERNOTMVIT", "PEDS", "PVH_INVL"]
-    return c.select("ST_CASE", *[clean.cast_count(x).alias(x) for x in cols])
+    return c.select("ST_CASE", *[clean.lenient_count(x).alias(x) for x in cols])
 
 
 def cast_flags(spark: SparkSession, root: str) -> DataFrame:

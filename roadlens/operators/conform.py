@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,11 +29,11 @@ def fill_missing_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select("*", *missing) if missing else df
 
 
-def default_year(df: DataFrame, year: int | str, column: str = "YEAR") -> DataFrame:
+def default_year(df: DataFrame, year: int | str | Column, column: str = "YEAR") -> DataFrame:
     """Add the file's year only when the year column is absent; NULL values stay NULL."""
     if column in df.columns:
         return df
-    return df.withColumn(column, F.lit(str(year)))
+    return df.withColumn(column, year.cast("string") if isinstance(year, Column) else F.lit(str(year)))
 
 
 def conform_strings(df: DataFrame, columns: list[str]) -> DataFrame:

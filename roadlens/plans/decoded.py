@@ -150,15 +150,15 @@ def accident_mart(crash: DataFrame, repair: bool = False) -> DataFrame:
         clean.clock_time("NOT_HOUR", "NOT_MIN").alias("Notification_Time"),
         clean.clock_time("ARR_HOUR", "ARR_MIN").alias("EMS_Arrival_Time"),
         clean.clock_time("HOSP_HR", "HOSP_MN", hospital_pattern).alias("Hospital_Arrival_Time"),
-        clean.cast_count("PERSONS").alias("Num_Per_Inv"),
-        clean.cast_count("FATALS").alias("Fatals"),
-        clean.cast_count("DRUNK_DR").alias("Num_Drunk_Dr"),
-        clean.cast_count("VE_FORMS").alias("Num_Veh_Trans"),
-        clean.cast_count("VE_TOTAL").alias("Num_All_Veh"),
-        clean.cast_count("PERMVIT").alias("Num_Per_in_Veh"),
-        clean.cast_count("PERNOTMVIT").alias("Num_Per_Not_in_Veh"),
-        clean.cast_count("PEDS").alias("Num_Forms_Sub_Not_in_Veh"),
-        clean.cast_count("PVH_INVL").alias("Num_Parked_Veh"),
+        clean.lenient_count("PERSONS").alias("Num_Per_Inv"),
+        clean.lenient_count("FATALS").alias("Fatals"),
+        clean.lenient_count("DRUNK_DR").alias("Num_Drunk_Dr"),
+        clean.lenient_count("VE_FORMS").alias("Num_Veh_Trans"),
+        clean.lenient_count("VE_TOTAL").alias("Num_All_Veh"),
+        clean.lenient_count("PERMVIT").alias("Num_Per_in_Veh"),
+        clean.lenient_count("PERNOTMVIT").alias("Num_Per_Not_in_Veh"),
+        clean.lenient_count("PEDS").alias("Num_Forms_Sub_Not_in_Veh"),
+        clean.lenient_count("PVH_INVL").alias("Num_Parked_Veh"),
         labels["LGT_COND_LABEL"].alias("Light_Conditions"),
         labels["WEATHER_LABEL"].alias("Weather_Conditions"),
         clean.cast_flag("NHS").alias("On_Nat_Highway_Sys"),

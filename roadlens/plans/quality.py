@@ -128,7 +128,7 @@ def year_coverage(spark: SparkSession, frames: dict[str, DataFrame], first_year:
 
 def assert_year_coverage(report: DataFrame) -> None:
     """Fail the load when any entity lacks a year of the configured range."""
-    gaps = report.filter(~F.col("present")).select("entity", "year").orderBy("entity", "year").limit(50).collect()
+    gaps = report.filter(~F.col("present")).select("entity", "year").orderBy("entity", "year").collect()
     if gaps:
         listed = ", ".join(f"{r.entity} {r.year}" for r in gaps)
         raise RuntimeError(f"years missing from the load: {listed}")

@@ -104,7 +104,9 @@ def member_lines(archives: DataFrame, members: tuple[str, ...] = MEMBERS, keep_h
             yield pd.DataFrame(buf, columns=cols)
 
     ship_code()
-    return archives.select("path", "modificationTime", "content").mapInPandas(run, LINE_SCHEMA)
+    # An archive cannot be split, so they are dealt out one by one; small ones would else all share a task.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path", "modificationTime", "content").repartition(tasks, "path").mapInPandas(run, LINE_SCHEMA)
 
 
 def header_names(lines: DataFrame) -> DataFrame:
@@ -133,8 +135,8 @@ def long_form(lines: DataFrame) -> DataFrame:
 def normalise_integer_text(value) -> F.Column:
     """Integer-looking text loses leading zeros and a plus sign, as type inference renders it."""
     v = F.col(value) if isinstance(value, str) else value
-    as_long = F.regexp_replace(v, r"^\+", "").try_cast("long").cast("string")
-    return F.when(v.rlike(r"^[+-]?[0-9]{1,18}$"), as_long).otherwise(v)
+    digits = F.regexp_replace(F.regexp_replace(v, r"^\+", ""), r"^(-?)0+(?=[0-9])", "$1")
+    return F.when(v.rlike(r"^[+-]?[0-9]+$"), F.when(digits == "-0", "0").otherwise(digits)).otherwise(v)
 
 
 def wide_form(lines: DataFrame, columns: list[str], normalise: bool = True) -> DataFrame:

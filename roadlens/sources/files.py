@@ -17,7 +17,7 @@ from roadlens.operators import conform
 
 def csv_scan(spark: SparkSession, path: str | list[str], recursive: bool = False, glob: str | None = None) -> DataFrame:
     """CSV files with a header, every column as text."""
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     if glob:
@@ -74,7 +74,7 @@ def tag_file_year(df: DataFrame, column: str = "YEAR") -> DataFrame:
 
 def csv_to_parquet(spark: SparkSession, src: str, dest: str) -> None:
     """Convert CSV with a header to Parquet with inferred column types."""
-    spark.read.option("header", True).option("inferSchema", True).csv(src).write.mode("overwrite").parquet(dest)
+    spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(src).write.mode("overwrite").parquet(dest)
 
 
 def multi_year_scan(

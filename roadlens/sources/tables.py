@@ -8,6 +8,7 @@ into the Parquet scan by Catalyst.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CRASH = "crash"
@@ -47,3 +48,24 @@ def archives(spark: SparkSession, root: str) -> DataFrame:
 
 def cities(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CITY)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet dataset at ``path``, or None before anything was written there.
+
+    Any other failure to read is raised: taking it for an empty table would let
+    the next write replace what is there.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}:
+            return None
+        raise
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern to stream table ``name`` from, be it one file or a folder of files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (table_path(root, name), "*.parquet") if fs.getFileStatus(path).isDirectory() else (root, f"{name}.parquet")

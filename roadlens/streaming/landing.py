@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.plans import ingest
-from roadlens.sources import archive
+from roadlens.sources import archive, tables
 
 ARCHIVE_SCHEMA = T.StructType(
     [
@@ -36,11 +36,7 @@ BATCH = "ingest_batch"
 
 
 def _manifest(spark: SparkSession, lake_root: str) -> DataFrame | None:
-    path = f"{lake_root}/_manifest"
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
+    return tables.stored(spark, f"{lake_root}/_manifest")
 
 
 def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root: str) -> None:
@@ -51,7 +47,7 @@ def load_batch(spark: SparkSession, batch: DataFrame, batch_id: int, lake_root:
     new = batch.groupBy("path").agg(first.alias("a")).select("path", "a.*")
     if seen is not None:
         earlier = seen.filter(F.col(BATCH) < batch_id).select("path").distinct()
-        new = batch.join(earlier, "path", "left_anti")
+        new = new.join(earlier, "path", "left_anti")
     lines = archive.member_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
     names = ingest.entity_header_names(lines)
     frames = {e: ingest.entity_rows(lines, e, names.get(e, [])).withColumn(BATCH, F.lit(batch_id)) for e in ingest.ENTITIES}

@@ -196,3 +196,9 @@ def test_year_filters_prune_lake_partitions(spark, archives, tmp_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(file_year" in plan and "(file_year" in plan
     assert df.count() == 2
+
+
+def test_leading_zeros_go_at_any_length(spark):
+    texts = ["0" * 4 + "1" * 18, "+007", "-00", "-012", "0", "1.50", "x01"]
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select(archive.normalise_integer_text("v"))
+    assert [r[0] for r in df.collect()] == ["1" * 18, "7", "0", "-12", "0", "1.50", "x01"]

@@ -70,6 +70,7 @@ def test_height_weight(spark, ansi):
 def test_casts(spark, ansi):
     assert one(spark, clean.cast_flag("v"), [("0",), ("1",), ("9",)], "v string") == [False, True, None]
     assert one(spark, clean.cast_count("v"), [("7",), ("x",), ("7.6",), (None,)], "v string") == [7, None, None, None]
+    assert one(spark, clean.lenient_count("v"), [("7",), ("x",), ("7.6",), ("2.0",), (None,)], "v string") == [7, None, 7, 2, None]
     lat = [("32.123455",), ("88888888",), ("99.9999",)]
     assert one(spark, clean.cast_coordinate("v", 7, 5), lat, "v string") == [Decimal("32.12346"), None, Decimal("99.99990")]
     assert one(spark, clean.cast_coordinate("v", 7, 5, 90), lat, "v string")[2] is None

@@ -71,3 +71,11 @@ def test_csv_to_parquet_infers_types_and_overwrite_replaces(spark, tmp_dir):
     files.parquet_overwrite(df.filter("AGE > 10"), f"{tmp_dir}/copy")
     files.parquet_overwrite(df, f"{tmp_dir}/copy")
     assert spark.read.parquet(f"{tmp_dir}/copy").count() == 2
+
+
+def test_quoted_text_survives_a_csv_round_trip(spark, tmp_dir):
+    df = spark.createDataFrame([('a "b", c', "1"), ("plain", '"'), ("x,y", "")], "t string, n string").fillna("")
+    files.csv_sink(df, f"{tmp_dir}/csv")
+    assert {r.t for r in files.csv_scan(spark, f"{tmp_dir}/csv").collect()} == {'a "b", c', "plain", "x,y"}
+    files.csv_to_parquet(spark, f"{tmp_dir}/csv", f"{tmp_dir}/parquet")
+    assert {r.t for r in spark.read.parquet(f"{tmp_dir}/parquet").collect()} == {'a "b", c', "plain", "x,y"}

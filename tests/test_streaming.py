@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.jobs import streams
 from roadlens.plans import ingest, reports, versions
 from roadlens.sources import tables
 from roadlens.streaming import current, landing
@@ -118,3 +119,37 @@ def test_restart_after_more_loads_land(spark, crash_loads, tmp_dir):
     latest = versions.current_crashes(crash)
     expected = reports.fatalities_by_state_year(latest.select(*[c for c in crash.columns if c in latest.columns]))
     assert rows(current.totals(spark, state)) == rows(expected.select("Year", "State", "Fatals"))
+
+
+def test_path_listed_twice_in_a_later_batch_is_loaded_once(spark, small, tmp_dir):
+    archives = tables.archives(spark, small).orderBy("path").limit(2)
+    first, second = archives.limit(1), archives.orderBy(F.desc("path")).limit(1)
+    landing.load_batch(spark, first, 0, f"{tmp_dir}/lake")
+    landing.load_batch(spark, second.unionAll(second).unionAll(first), 1, f"{tmp_dir}/lake")
+    landing.load_batch(spark, archives, 0, f"{tmp_dir}/once")
+    assert rows(landing.landed(spark, f"{tmp_dir}/lake")) == rows(landing.landed(spark, f"{tmp_dir}/once"))
+
+
+def test_a_failed_read_is_not_an_empty_table(spark, tmp_dir):
+    assert tables.stored(spark, f"{tmp_dir}/nothing") is None
+    os.makedirs(f"{tmp_dir}/broken")
+    with open(f"{tmp_dir}/broken/part-0.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception):
+        tables.stored(spark, f"{tmp_dir}/broken")
+
+
+def test_a_stop_between_writes_loses_nothing(spark, odd, tmp_dir):
+    crash, table = tables.crash(spark, odd), f"{tmp_dir}/current"
+    middle = crash.selectExpr("percentile_approx(LOADED_AT, 0.5)").first()[0]
+    parts = [crash.filter(F.col("LOADED_AT") <= middle), crash.filter(F.col("LOADED_AT") > middle)]
+    current.merge_batch(spark, parts[0], 0, table)
+    # The second batch stops after part of its output, then runs again.
+    current.merge_batch(spark, parts[1].limit(5), 1, table)
+    current.merge_batch(spark, parts[1], 1, table)
+    assert rows(current.current_table(spark, table)) == rows(versions.crash_latest_version(crash))
+
+
+def test_tables_stored_as_folders_are_streamed(spark, odd, tmp_dir):
+    tables.crash(spark, odd).repartition(3).write.parquet(f"{tmp_dir}/lake/crash.parquet")
+    assert rows(streams.stream_crash_upsert(spark, f"{tmp_dir}/lake")) == rows(versions.crash_latest_version(tables.crash(spark, odd)))
