@@ -3,8 +3,9 @@
 Alternates two local rewrites until nothing changes: every node first hands its
 smallest neighbour to its larger neighbours, then to its smaller ones.  Each
 rewrite is a minimum per node (combined before the shuffle) joined back to the
-edges, so a node with very many neighbours is never gathered in one task, and
-long chains shrink exponentially.
+edges, so long chains shrink exponentially.  The minima are joined from files,
+which lets Spark split the edges of a node with very many neighbours over
+several tasks.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from roadlens.llm.storage import stored
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return both.filter("v > u").join(stored(least, "components"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v")
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    least = stored(down.groupBy("u").agg(F.min("v").alias("m")), "components")
     moved = down.join(least, "u").filter("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionAll(least.select("u", F.col("m").alias("v")))
 

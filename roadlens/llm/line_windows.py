@@ -33,6 +33,8 @@ def without_repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col:
     windows = stored(windows, "line_windows/windows")
     # Combined task by task, so a passage that stands in very many texts is one row per task.
     repeated = windows.groupBy("h").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n")).filter("n > 1").select("h", "kept")
+    # Joined from files, so that Spark can split a passage with very many places over several tasks.
+    repeated = stored(repeated, "line_windows/repeated")
     later = windows.join(repeated, "h").filter("struct(id, first) <> kept")
     covered = later.groupBy("id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))).alias("gone"))
     out = rows.join(covered, "id", "left")
