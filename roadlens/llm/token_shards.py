@@ -29,7 +29,7 @@ from roadlens.llm.wavelet import WaveletMatrix
 SHARD_IDS = 2_000_000
 END_ID = 0
 #: Tokenized pieces of text that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 TEXTS_AT_ONCE = 256
 #: A shard's number is its partition's, shifted by this, plus its place there; numbers ascend with the documents.
 PARTITION_BITS = 32
@@ -48,6 +48,8 @@ class PieceTokenizer:
     """
 
     def __init__(self, path: str):
+        # Tasks run side by side already; the tokenizer's own threads would only add memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
