@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions import clean, codes
 from roadlens.functions.codebook import decode
-from roadlens.plans import decoded, marts, versions
+from roadlens.plans import decoded, versions
 
 
 def _decade(year: Column) -> Column:
@@ -516,24 +516,28 @@ def yearly_trend(crash: DataFrame, vehicle: DataFrame | None = None, make: str |
     return hit.groupBy("Year").agg(F.sum("n").alias("crashes"), _deaths_sum("d").alias("Fatals"))
 
 
-def _mart_vehicle_rows(crash: DataFrame, vehicle: DataFrame) -> DataFrame:
-    return marts.accident_vehicle_mart(crash, vehicle).filter(F.col("Veh_Num").isNotNull())
-
-
 def license_state_flow(crash: DataFrame, vehicle: DataFrame) -> DataFrame:
-    """Vehicles and deaths per (licence state, crash state) pair."""
-    rows = _mart_vehicle_rows(crash, vehicle)
-    return rows.groupBy("License_State", "State").agg(
-        F.count(F.lit(1)).alias("vehicles"), F.sum("Deaths_in_Veh").cast("bigint").alias("deaths")
+    """Vehicles and deaths per (licence state, crash state) pair.
+
+    Counts the accident-vehicle mart's rows without building them: both sides
+    are counted per case key first, and only the counts are joined.
+    """
+    crashes = decoded.accident_mart(crash).groupBy("Case_Number", "State").agg(F.count(F.lit(1)).alias("crashes"))
+    vehicles = decoded.decoded_vehicles(vehicle).filter(F.col("VEH_NO").isNotNull())
+    vehicles = vehicles.groupBy(F.col("UNIQ_ID").alias("Case_Number"), F.col("L_STAT").alias("License_State")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("DEATHS").alias("died")
+    )
+    return crashes.join(vehicles, "Case_Number").groupBy("License_State", "State").agg(
+        F.sum(F.col("crashes") * F.col("n")).alias("vehicles"), F.sum(F.col("crashes") * F.col("died")).cast("bigint").alias("deaths")
     )
 
 
 def out_of_state_drivers(crash: DataFrame, vehicle: DataFrame) -> DataFrame:
     """Share of vehicles in each state's crashes whose driver holds another state's licence."""
-    rows = _mart_vehicle_rows(crash, vehicle).filter(F.col("License_State") != "Unknown")
-    out = rows.groupBy("State").agg(
-        F.count(F.lit(1)).alias("vehicles"),
-        F.count(F.when(F.col("License_State") != F.col("State"), 1)).alias("out_of_state"),
+    flow = license_state_flow(crash, vehicle).filter(F.col("License_State") != "Unknown")
+    out = flow.groupBy("State").agg(
+        F.sum("vehicles").alias("vehicles"),
+        F.sum(F.when(F.col("License_State") != F.col("State"), F.col("vehicles")).otherwise(0)).alias("out_of_state"),
     )
     return out.withColumn("share", F.col("out_of_state") / F.col("vehicles"))
 
