@@ -8,8 +8,6 @@ available token.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +15,10 @@ from roadlens.llm.quality import words
 from roadlens.llm.storage import stored
 
 ROUNDS = 30
-#: Largest relative distance of any share from its target at which fitting ends.
+#: Largest relative change of any cell's weight in a round at which fitting ends.
 TOLERANCE = 1e-3
+#: Share of a corpus's tokens that is kept at least; far above it, small groups run out of tokens and miss their targets.
+BUDGET = 0.7
 
 
 def tempered_shares(cells: DataFrame, by: str, power: float) -> DataFrame:
@@ -27,30 +27,43 @@ def tempered_shares(cells: DataFrame, by: str, power: float) -> DataFrame:
     return sums.select(by, (F.col("share") / sums.agg(F.sum("share")).scalar()).alias("share"))
 
 
-def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+def _raked(state: DataFrame, by: str, aim: DataFrame) -> DataFrame:
+    """``state`` with weights scaled to the shares in ``aim``; what a full cell cannot take goes to the others of its value."""
+    free = F.sum(F.when(F.col("weight") < F.col("most"), F.col("weight")).otherwise(0.0))
+    now = state.groupBy(by).agg(F.sum("weight").alias("now"), free.alias("free")).join(aim, by, "left")
+    share = F.coalesce("share", F.lit(0.0))
+    more = F.when(F.col("free") > 0, (share - F.col("now") + F.col("free")) / F.col("free")).otherwise(1.0)
+    factor = F.when(F.col("now") <= 0, 0.0).when(share <= F.col("now"), share / F.col("now")).otherwise(more)
+    return state.join(now.select(by, factor.alias("factor")), by).withColumn("weight", F.least("most", F.col("weight") * F.col("factor"))).drop("factor")
+
+
+def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], budget: float = 0.0) -> DataFrame:
     """``cells`` with ``weight``, token weights whose shares per column of ``targets`` are the targets.
 
     ``cells`` has ``tokens`` and the target columns.  A value without a target
     gets no weight; targets of values without tokens are shared out among the others.
+    With a ``budget``, the share of all tokens to be drawn, no cell weighs more
+    than its own tokens can fill, and the other cells take what it leaves.
     """
     total = cells.agg(F.sum("tokens").cast("double")).scalar()
-    state = stored(cells.withColumn("weight", F.col("tokens") / total), "mixing/cells")
+    most = F.col("tokens") / (total * budget) if budget else F.lit(float("inf"))
+    state = stored(cells.select("*", (F.col("tokens") / total).alias("weight"), most.alias("most"), F.lit(1).alias("_all")), "mixing/cells")
     aims = {}
     for by, target in targets.items():
         present = target.groupBy(by).agg(F.sum("share").alias("share")).join(cells.filter("tokens > 0").select(by).distinct().alias("c"), by, "left_semi")
         aims[by] = stored(present.select(F.col(by).alias(by), (F.col("share") / present.agg(F.sum("share")).scalar()).alias("share")), "mixing/targets")
+    # Last in each round, so that the budget is met even where full values fall short of their targets.
+    aims["_all"] = cells.sparkSession.range(1).select(F.lit(1).alias("_all"), F.lit(1.0).alias("share"))
     for _ in range(ROUNDS):
-        worst = []
-        for by, aim in aims.items():
-            now = state.groupBy(by).agg(F.sum("weight").alias("now")).join(aim, by, "left")
-            factor = now.select(by, F.when(F.col("now") > 0, F.coalesce("share", F.lit(0.0)) / F.col("now")).otherwise(0.0).alias("factor"))
-            state = stored(state.join(factor, by).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor"), "mixing/cells")
+        state = state.withColumn("before", F.col("weight"))
         for by, aim in aims.items():
-            now = state.groupBy(by).agg(F.sum("weight").alias("now")).join(aim, by)
-            worst.append(now.agg(F.max(F.abs(F.col("now") / F.col("share") - 1)).alias("off")))
-        if (reduce(DataFrame.unionAll, worst).agg(F.max("off")).first()[0] or 0) <= TOLERANCE:
+            state = _raked(state, by, aim)
+        state = stored(state, "mixing/cells")
+        change = F.max(F.when(F.col("before") > 0, F.abs(F.col("weight") / F.col("before") - 1)))
+        if (state.agg(change).first()[0] or 0) <= TOLERANCE:
             break
-    return state
+        state = state.drop("before")
+    return state.select(*cells.columns, "weight")
 
 
 def text_form(text: Column) -> Column:
@@ -58,14 +71,16 @@ def text_form(text: Column) -> Column:
     return F.when(text.contains(" | "), "table").when(text.rlike("[0-9]{4}"), "data").otherwise("prose")
 
 
-def mixed(docs: DataFrame, topic: Column, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang", power: float = 0.9, targets: dict[str, DataFrame] | None = None) -> DataFrame:
+def mixed(docs: DataFrame, topic: Column, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", lang_col: str = "lang", power: float = 0.9, targets: dict[str, DataFrame] | None = None, budget: float = BUDGET) -> DataFrame:
     """Which documents to keep so that token shares follow the targets.
 
     Returns ``(<id_col>, n_tokens, source, lang, topic, probability, kept)``,
     one row per input row.  ``targets`` maps ``source``, ``lang`` and ``topic``
     to tables of ``(value, share)``; one that is missing is the corpus share
-    raised to ``power``.  The weights are scaled so that the cell wanted most
-    keeps all of its documents; nothing is repeated.  A document is kept if the
+    raised to ``power``.  At least ``budget`` of all tokens are kept on average:
+    cells that hold too few for their targets keep all of their documents, and
+    the others make up for them.  More are kept if the targets allow it;
+    nothing is repeated.  A document is kept if the
     hash of its id falls below its probability, so a rerun keeps the same ones
     and rows that repeat an id stay together.  Null labels count as ``unknown``.
     Texts without words hold no tokens and are never kept.
@@ -82,7 +97,7 @@ def mixed(docs: DataFrame, topic: Column, id_col: str = "doc_id", text_col: str
     keys = ["source", "lang", "topic"]
     cells = stored(rows.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens")), "mixing/tokens")
     wanted = {by: (targets or {}).get(by) for by in keys}
-    fitted = fitted_cells(cells, {by: tempered_shares(cells, by, power) if t is None else t for by, t in wanted.items()})
+    fitted = fitted_cells(cells, {by: tempered_shares(cells, by, power) if t is None else t for by, t in wanted.items()}, budget)
     rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
     most = fitted.agg(F.max(rate)).scalar()
     chances = fitted.select(*keys, F.coalesce(rate / most, F.lit(0.0)).alias("probability"))

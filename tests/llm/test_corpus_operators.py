@@ -227,3 +227,11 @@ def test_empty_tables(docs, tmp_dir):
     assert [r.count() for r in results] == [0] * len(results)
     token_shards.write_shards(empty, f"{tmp_dir}/none", token_shards.default_tokenizer())
     assert token_shards.read_documents(docs.sparkSession, f"{tmp_dir}/none").count() == 0
+
+
+def test_rare_label_does_not_lower_what_is_kept_of_the_others(spark):
+    rows = [(k, "word " * (200 + 100 * (k % 3)), "ab"[k % 2], "xy"[k % 3 == 0]) for k in range(120)] + [(999, "two words", None, None)]
+    found = mixing.mixed(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), F.lit("t")).collect()
+    total = sum(r["n_tokens"] for r in found)
+    assert sum(r["probability"] * r["n_tokens"] for r in found) >= 0.699 * total
+    assert max(r["probability"] for r in found) == pytest.approx(1)
