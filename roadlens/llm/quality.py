@@ -2,8 +2,9 @@
 
 Two multinomials over hashed word n-grams are estimated, one from trusted
 documents and one from the whole corpus.  A document's score is the mean log
-ratio of its n-grams' chances under the two, so its length does not matter, and
-a fixed threshold decides on every document.
+ratio of its n-grams' chances under the two, so its length does not matter.
+Trusted documents that are held out from the counts show how low a good text
+that was never counted can score, which is the threshold for all.
 """
 
 from __future__ import annotations
@@ -11,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLOTS = 10_000
-#: Mean log ratio below which a text is rejected; trusted texts stay well above it.
-LEAST_SCORE = -0.5
+from roadlens.llm.storage import stored
+
+#: So many that rare junk seldom shares a slot with a common word.
+SLOTS = 1_000_000
+#: N-grams drawn from the corpus that the trusted counts are topped up with.
+PRIOR = 10_000
+#: One in so many trusted texts is held out from the counts.
+HELD_OUT = 5
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -46,15 +52,15 @@ def _chances(docs: DataFrame, text_col: str, name: str) -> DataFrame:
 def log_ratios(trusted: DataFrame, corpus: DataFrame, text_col: str = "text") -> DataFrame:
     """One row with ``ratios``: per slot the log of trusted over corpus chance.
 
-    The trusted counts are topped up with ``SLOTS`` draws from the corpus, so a
+    The trusted counts are topped up with ``PRIOR`` draws from the corpus, so a
     small trusted set says little and an empty one nothing (all ratios are 0).
     """
     spark = corpus.sparkSession
     table = spark.range(SLOTS).withColumnRenamed("id", "slot")
     table = table.join(_chances(trusted, text_col, "t"), "slot", "left").join(_chances(corpus, text_col, "c"), "slot", "left").fillna(0)
-    sums = F.struct(F.sum("t").alias("t"), (F.sum("c") + SLOTS).alias("c")).alias("n")
+    sums = F.struct(F.sum("t").alias("t"), F.sum("c").alias("c")).alias("n")
     rows = F.sort_array(F.collect_list(F.struct("slot", "t", "c"))).alias("rows")
-    ratio = f"transform(rows, r -> ln((r.t * n.c / (r.c + 1) + {SLOTS}) / (n.t + {SLOTS})))"
+    ratio = f"transform(rows, r -> ln((r.t * n.c / greatest(r.c, 1) + {PRIOR}) / (n.t + {PRIOR})))"
     return table.agg(sums, rows).select(F.expr(ratio).alias("ratios"))
 
 
@@ -70,39 +76,56 @@ def _repeated_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.expr(f"coalesce(aggregate({covered}, 0L, (n, x) -> n + x), 0L)"))
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float = LEAST_SCORE, carry: bool = False) -> DataFrame:
-    """Measures and verdict for every row of ``docs``.
+def _kept_apart(df: DataFrame) -> DataFrame:
+    """``df`` behind a projection that the optimizer never merges with later ones, as the partition number is no constant."""
+    whole = F.when(F.spark_partition_id() >= 0, F.struct(*df.columns)).alias("_")
+    return df.select(whole).select(*(F.col(f"_.{c}") for c in df.columns))
 
-    Returns ``(<id_col>, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, score, kept)``.  A text fails outright with
-    fewer than 10 words or with more than a fifth of its words in repeated
-    five-word windows; the others are kept when ``score``, the mean log ratio
-    of their n-grams, is at least ``least_score``.  A null text counts as
-    empty: no words, score 0, rejected.  Repeated rows are judged alike.  Other
-    columns are ignored, unless ``carry`` asks for the whole input row in a
-    column ``row``, which saves joining the verdicts back.
-    """
-    ratios = log_ratios(trusted, docs, text_col).scalar()
+
+def _measured(docs: DataFrame, ratios: Column, id_col: str, text_col: str, carry: bool = False) -> DataFrame:
+    """The measures of every row; with ``carry`` also the input row in ``row``."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^ \x09-\x0D]"))
     df = _hashed(docs, text_col, F.col(id_col), F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_lines"), F.struct(*docs.columns).alias("row"))
-    df = df.withColumn("_slots", _slots()).withColumn("_ratios", ratios)
-    df = _repeated_words(df)
+    df = _repeated_words(df.withColumn("_slots", _slots()))
     n_words = F.size("_words").cast("long")
     df = df.select(
         id_col,
-        "row",
+        *(["row"] if carry else []),
         n_words.alias("n_words"),
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.expr("IF(size(_slots) = 0, 0D, aggregate(_slots, 0D, (s, x) -> s + _ratios[int(x)]) / size(_slots))").alias("score"),
+        "_slots",
     )
+    # Merged into the next projection, the table of ratios is read in place; beside the slots it would be copied into every row.
+    df = _kept_apart(df).withColumn("_ratios", ratios)
+    score = F.expr("IF(size(_slots) = 0, 0D, aggregate(_slots, 0D, (s, x) -> s + _ratios[int(x)]) / size(_slots))").alias("score")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    df = df.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least_score))
-    columns = [c for c in df.columns if c != "row"]
-    # The partition number is no constant for the optimizer, which therefore leaves a filter on the verdict above
-    # this projection instead of rebuilding the arrays inside it for every element.
-    whole = F.when(F.spark_partition_id() >= 0, F.struct(*df.columns)).alias("_")
-    return df.select(whole).select(*(F.col(f"_.{c}") for c in (df.columns if carry else columns)))
+    return df.select(*(c for c in df.columns if c not in ("_slots", "_ratios")), failed.alias("base_failed"), score)
+
+
+def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_score: float | None = None, carry: bool = False) -> DataFrame:
+    """Measures and verdict for every row of ``docs``.
+
+    Returns ``(<id_col>, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, score, kept)``.  A text fails outright with
+    fewer than 10 words or with more than a fifth of its words in repeated
+    five-word windows; the others are kept when ``score``, the mean log ratio
+    of their n-grams, is at least ``least_score``, by default the lowest score
+    of the trusted texts held out from the counts (without any, the score
+    rejects nothing).  A null text counts as
+    empty: no words, score 0, rejected.  Repeated rows are judged alike.  Other
+    columns are ignored, unless ``carry`` asks for the whole input row in a
+    column ``row``, which saves joining the verdicts back.
+    """
+    held_out = F.pmod(F.xxhash64(F.col(text_col).cast("string")), F.lit(HELD_OUT)) == 0
+    ratios = stored(log_ratios(trusted.filter(~held_out), docs, text_col), "quality/ratios").scalar()
+    least = F.lit(least_score)
+    if least_score is None:
+        good = _measured(trusted.filter(held_out), ratios, id_col, text_col).filter(~F.col("base_failed"))
+        least = F.coalesce(stored(good.agg(F.min("score").alias("least")), "quality/least").scalar(), F.lit(float("-inf")))
+    df = _measured(docs, ratios, id_col, text_col, carry).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= least))
+    # A filter on the verdict stays above, instead of rebuilding the arrays for every element.
+    return _kept_apart(df)

@@ -235,3 +235,12 @@ def test_rare_label_does_not_lower_what_is_kept_of_the_others(spark):
     total = sum(r["n_tokens"] for r in found)
     assert sum(r["probability"] * r["n_tokens"] for r in found) >= 0.699 * total
     assert max(r["probability"] for r in found) == pytest.approx(1)
+
+
+def test_quality_score_rejects_words_that_trusted_texts_lack(spark):
+    # Made-up junk: every word has symbols stuck to it and occurs once.
+    junk = [" ".join(f"{w}#{k}*{i}" for i, w in enumerate(prose(k, 50).split())) for k in range(20)]
+    rows = spark.createDataFrame(list(enumerate([prose(500 + k, 50) for k in range(50)] + junk)), "doc_id long, text string")
+    found = by_id(quality.quality_rules(rows, rows.filter("doc_id < 50")))
+    assert not any(r["base_failed"] for r in found.values())
+    assert [k for k, r in sorted(found.items()) if r["kept"]] == list(range(50))
