@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.quality import words
 from roadlens.llm.spans import matches
 from roadlens.llm.storage import stored
 
@@ -33,6 +32,8 @@ CHECKS = {
 
 #: Characters on either side of a protected value in which words are judged.
 CONTEXT = 60
+#: Words that are judged, by the boundaries at which revealing terms are found.
+_TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
 #: Different surroundings in which a word must stand beside a value, and the share of the value's information it must carry.
 SUPPORT = 3
 DISCLOSURE = 0.9
@@ -54,11 +55,11 @@ def revealing_terms(values: DataFrame, docs: DataFrame, text_col: str) -> DataFr
     surrounding.  The pointwise mutual information of value and term is held
     against the value's own information content.
     """
-    contexts = values.distinct().select("value", F.xxhash64("context").alias("place"), F.explode(F.array_distinct(F.expr("regexp_extract_all(context, '(?<= )[\\\\p{L}]{3,}(?= )', 0)"))).alias("term"))
+    contexts = values.distinct().select("value", F.xxhash64("context").alias("place"), F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_TERM), F.lit(0)))).alias("term"))
     pairs = stored(contexts.groupBy("value", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT), "sanitisation/pairs")
     places = values.distinct().groupBy("value").agg(F.count("*").alias("own"))
     terms = pairs.select("term").distinct()
-    spread = docs.select(F.explode(F.array_distinct(words(F.col(text_col)))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    spread = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(_TERM), F.lit(0)))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
     total = docs.agg(F.count("*")).scalar()
     judged = pairs.join(places, "value").join(spread, "term")
     information = F.log2(total / F.col("own"))
@@ -79,7 +80,12 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     kinds = list(PATTERNS)
     every = F.concat(*(F.expr(f"transform({k}, x -> named_struct('kind', '{k}', 'start', x.start, 'end', x.end))") for k in kinds))
     holding = found.filter(" or ".join(f"size({k}) > 0" for k in kinds)).select("id", "text", F.explode(F.concat(*kinds)).alias("x"))
-    context = F.expr(f"concat(substr(text, greatest(1, x.start + 1 - {CONTEXT}), least(x.start, {CONTEXT})), ' ', substr(text, x.end + 1, {CONTEXT}))")
+    # One character more on each side tells whether the outermost word is cut off; if so, it is left out.
+    before = f"substr(text, greatest(1, x.start - {CONTEXT}), least(x.start, {CONTEXT} + 1))"
+    after = f"substr(text, x.end + 1, {CONTEXT} + 1)"
+    before = rf"IF(x.start > {CONTEXT}, regexp_replace({before}, r'^[\p{{L}}\p{{N}}]+', ''), {before})"
+    after = rf"IF(length(text) - x.end > {CONTEXT}, regexp_replace({after}, r'(?<![\p{{L}}\p{{N}}])[\p{{L}}\p{{N}}]++\z', ''), {after})"
+    context = F.expr(f"concat({before}, ' ', {after})")
     terms = revealing_terms(holding.select("x.value", context.alias("context")), docs, text_col)
     hidden = holding.select("id", "text", "x.value").join(terms, "value").select("id", "text", "term").distinct()
     word = "concat('(?<![\\\\p{L}\\\\p{N}])', term, '(?![\\\\p{L}\\\\p{N}])')"

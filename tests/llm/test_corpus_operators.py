@@ -244,3 +244,13 @@ def test_quality_score_rejects_words_that_trusted_texts_lack(spark):
     found = by_id(quality.quality_rules(rows, rows.filter("doc_id < 50")))
     assert not any(r["base_failed"] for r in found.values())
     assert [k for k, r in sorted(found.items()) if r["kept"]] == list(range(50))
+
+
+@pytest.mark.parametrize("line", ["Zelmira bo@example.com {}", "{}\nZelmira, bo@example.com", "{} bo@example.com: Zelmira"])
+def test_names_beside_punctuation_and_text_edges_reveal(spark, line):
+    # Invented name and address, made up for the test.
+    rows = [*(line.format(prose(k, 9)) for k in range(5)), *(prose(k, 40) for k in range(100, 160))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(sanitisation.personal_data(docs))
+    assert all([rows[k][x["start"] : x["end"]] for x in found[k]["spans"]] == ["bo@example.com", "Zelmira"] for k in range(5))
+    assert all(found[k]["spans"] == [] for k in range(5, len(rows)))
