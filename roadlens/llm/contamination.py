@@ -25,6 +25,8 @@ REGION = 100
 EDITS = 5
 #: Benchmark bytes held in memory at once; a larger benchmark takes several passes over the documents.
 BLOCK_BYTES = 8_000_000
+#: Neighbouring stretches of an item that are aligned in one go.
+TOGETHER = 64
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -104,20 +106,37 @@ class Benchmark:
             for own in np.split(order, np.flatnonzero(np.diff(band[order])) + 1):
                 if len(own) < max(least, 1):
                     continue
-                x = places[own]
-                # Shared q-grams that start within one region from each of them on.
-                inside = np.searchsorted(x, x + region - GRAM, side="right") - np.arange(len(x))
-                for best in np.argsort(-inside, kind="stable")[:1]:
-                    if inside[best] < least:
-                        continue
-                    a = max(start, min(int(x[best]), end - region))
-                    shifted = a + int(np.median(diagonal[own]))
-                    low, high = max(0, shifted - width), min(len(doc), shifted + region + width)
-                    if (cut := _aligned(self.data[a : a + region], doc[low:high], edits)) is not None:
-                        return row, low + cut[0], low + cut[1], cut[2]
+                x = np.unique(places[own])
+                # Every stretch of the item that holds enough of the shared q-grams, the one with the most first.
+                a = np.arange(max(start, int(x[0]) + GRAM - region), min(end - region, int(x[-1])) + 1)
+                inside = np.searchsorted(x, a + region - GRAM, side="right") - np.searchsorted(x, a)
+                a, inside = a[inside >= max(least, 1)], inside[inside >= max(least, 1)]
+                if not len(a):
+                    continue
+                middle = int(np.median(diagonal[own]))
+                around = lambda first, last: (max(0, first + middle - width), max(0, last + middle + region + width))
+                best = int(a[np.argmax(inside)])
+                for near in ([best], *np.split(a, np.flatnonzero(np.diff(a // TOGETHER)) + 1)):
+                    low, high = around(int(near[0]), int(near[-1]))
+                    if len(near) > 1:
+                        near = near[_distances(self.data[near[:, None] + np.arange(region)], doc[low:high]) <= edits][:1]
+                    for one in near:
+                        if (cut := _aligned(self.data[one : one + region], doc[low:high], edits)) is not None:
+                            return row, low + cut[0], low + cut[1], cut[2]
         return None
 
 
+def _distances(pieces: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Edit distance of each row of ``pieces`` to the stretch of ``text`` closest to it."""
+    steps = np.arange(len(text) + 1, dtype=np.int32)
+    cost = np.zeros((len(pieces), len(steps)), dtype=np.int32)
+    for c in pieces.T:
+        new = cost + 1
+        np.minimum(new[:, 1:], cost[:, :-1] + (text != c[:, None]), out=new[:, 1:])
+        cost = np.minimum.accumulate(new - steps, axis=1) + steps
+    return cost.min(axis=1)
+
+
 def _aligned(piece: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int, int] | None:
     """Where ``text`` holds ``piece`` with at most ``edits`` edits: start, end and edits."""
     exact = text.tobytes().find(piece.tobytes())

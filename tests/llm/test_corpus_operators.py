@@ -254,3 +254,12 @@ def test_names_beside_punctuation_and_text_edges_reveal(spark, line):
     found = by_id(sanitisation.personal_data(docs))
     assert all([rows[k][x["start"] : x["end"]] for x in found[k]["spans"]] == ["bo@example.com", "Zelmira"] for k in range(5))
     assert all(found[k]["spans"] == [] for k in range(5, len(rows)))
+
+
+def test_leak_is_found_beside_a_stretch_with_more_shared_grams_and_too_many_edits(spark):
+    item = prose(77, 60)[:230]
+    edits = {*range(46, 53), *range(100, 130, 4), *(130 + k for k in (12, 29, 46, 63, 80))}
+    leak = "".join("#" if k in edits else c for k, c in enumerate(item))
+    docs = spark.createDataFrame([(1, f"{prose(1, 50)} {leak} {prose(2, 50)}")], "doc_id long, text string")
+    found = contamination.benchmark_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(1, 5, 5)]
