@@ -84,16 +84,16 @@ def matched(a: np.ndarray, b: np.ndarray) -> tuple[list[tuple[int, int, int, int
     i = j = 0
     n = len(a)
     while i < n:
-        start, shift, at, step = i, 8 * (j - i), 8 * i, 8
-        # Doubling, then halving steps find the end of the stretch at this shift.
-        while at < 8 * n and raw_a[at : at + step] == raw_b[at + shift : at + step + shift]:
+        start, shift, at, step = i, 8 * (j - i), 8 * i, 64
+        while at < 8 * n and (piece := raw_a[at : at + step]) == (other := raw_b[at + shift : at + step + shift]):
             at, step = at + step, 2 * step
-        while step > 8 and at < 8 * n:
-            step //= 2
-            if raw_a[at : at + step] == raw_b[at + shift : at + step + shift]:
-                at += step
-        # The last step may have reached beyond both ends.
-        i = at // 8 if at < 8 * n else n
+        if at < 8 * n:
+            # The lowest bit in which the two pieces differ lies in the first end that differs.
+            differing = int.from_bytes(piece, "little") ^ int.from_bytes(other, "little")
+            i = at // 8 + ((differing & -differing).bit_length() - 1) // 64
+        else:
+            # The last step may have reached beyond both ends.
+            i = n
         if i > start:
             groups.append((start, i, j, 0))
             j += i - start

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from roadlens import ship_code
 from roadlens.llm.shingles import CHUNK_BYTES, chunks, mix, shingle_hashes, text_buffer
 
-SAMPLES = 128
+SAMPLES = 64
 #: Hexadecimal digits that each sample takes in a fingerprint.
 DIGITS = 4
 #: Words that are drawn from at once; bounds the memory that a long text takes.
-WORDS_AT_ONCE = 8192
+WORDS_AT_ONCE = 1024
 
 _SPACES = np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -69,20 +69,43 @@ def word_weights(data: np.ndarray, offsets: np.ndarray, limit: int = CHUNK_BYTES
     return _summed(*joined) if cut else joined
 
 
+def _gamma_table() -> np.ndarray:
+    """Gamma numbers of shape 2 by the upper bits of a uniform number's floating point form.
+
+    These bits are its exponent and the start of its fraction, so the table is as fine near 0 as elsewhere.
+    """
+    uniform = (np.arange(_ONE, dtype=np.uint32) << np.uint32(12) | np.uint32(1 << 11)).view(np.float32).astype(np.float64)
+    gamma = np.linspace(-25, 4, 20_000)
+    x = np.exp(gamma)
+    share = np.where(x < 1e-4, x * x / 2, 1 - np.exp(-x) * (1 + x))
+    return np.exp(np.interp(np.log(np.maximum(uniform, 1e-30)), np.log(share), gamma)).astype(np.float32)
+
+
+#: The upper bits of the floating point number 1.
+_ONE = int(np.float32(1).view(np.uint32)) >> 12
+_GAMMA = _gamma_table()
+_LOG_GAMMA = np.log(_GAMMA)
+
+
 def _draws(word: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """For every weighted word and sample: the draw's rank in the upper, its identity in the lower 32 bits."""
-    unit = lambda x: (x.astype(np.float64) + 0.5) / 2.0**32
-    halves = lambda x: unit(x >> np.uint64(32)) * unit(x & np.uint64(0xFFFFFFFF))
-    one = mix(word[:, None] ^ _SEEDS)
-    two, three = mix(one + _STEP), mix(one - _STEP)
-    # The logarithm of a product of two uniform numbers, negated, follows a gamma distribution of shape 2.
-    r, c, shift = -np.log(halves(one)), -np.log(halves(two)), unit(three >> np.uint64(32))
-    level = np.floor(np.log(weight.astype(np.float64))[:, None] / r + shift)
-    rank = (np.log(c) - r * (level - shift + 1)).astype(np.float32).view(np.uint32)
-    # Flipping these bits makes floating point numbers sort as unsigned integers.
-    rank = rank ^ np.where(rank >> np.uint32(31), np.uint32(0xFFFFFFFF), np.uint32(0x80000000))
-    identity = mix(three + level.astype(np.int64).view(np.uint64)) >> np.uint64(32)
-    return (rank.astype(np.uint64) << np.uint64(32)) | identity
+    bits = mix(word[:, None] ^ _SEEDS)
+    # Three independent uniform numbers from one hash: 26, 22 and 16 bits.
+    place = lambda x, n: ((x.astype(np.float32) + np.float32(0.5)) * np.float32(0.5**n)).view(np.uint32) >> np.uint32(12)
+    log_c = _LOG_GAMMA[np.minimum(place(bits >> np.uint64(38), 26), _ONE - 1)]
+    r = _GAMMA[np.minimum(place(bits >> np.uint64(16) & np.uint64(0x3FFFFF), 22), _ONE - 1)]
+    shift = (bits & np.uint64(0xFFFF)).astype(np.float32) * np.float32(0.5**16)
+    identity = bits * _STEP
+    several = np.flatnonzero(weight > 1)
+    # A word that occurs once has level 0 in every sample.
+    if len(several):
+        level = np.floor(np.log(weight[several].astype(np.float32))[:, None] / r[several] + shift[several])
+        shift[several] -= level
+        identity[several] = mix(identity[several] + level.astype(np.int64).view(np.uint64))
+    rank = (log_c - r * (1 - shift)).view(np.int32)
+    # Negative floating point numbers sort backwards as integers; flipping their other bits puts that right.
+    rank = (rank ^ (rank >> 31 & 0x7FFFFFFF)).astype(np.int64) + (1 << 31)
+    return rank.view(np.uint64) << np.uint64(32) | identity >> np.uint64(32)
 
 
 def samples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

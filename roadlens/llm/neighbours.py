@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,8 +14,8 @@ from roadlens import ship_code
 from roadlens.llm.storage import stored
 
 
-def _paired(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Every row with the next one of its partition as ``next_<column>``.
+def _paired(rows: DataFrame) -> DataFrame:
+    """Every row of sorted partitions with the next one of its partition as ``next_<column>``.
 
     ``part`` numbers the partitions in row order; ``first`` and ``last`` mark
     their ends.  A last row's next columns are null.
@@ -48,19 +48,22 @@ def _paired(rows: DataFrame, order: list[str]) -> DataFrame:
     fields = [T.StructField(x.name, x.dataType) for x in rows.schema]
     ends = [T.StructField("part", T.IntegerType()), T.StructField("first", T.BooleanType()), T.StructField("last", T.BooleanType())]
     schema = T.StructType([*fields, *(T.StructField(f"next_{x.name}", x.dataType) for x in fields), *ends])
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
-def compared_with_next(rows: DataFrame, order: list[str], compare: Callable[[DataFrame], list]) -> DataFrame:
+def compared_with_next(rows: DataFrame, order: list[str], compare: Callable[[DataFrame], list], derived: dict[str, Column] | None = None) -> DataFrame:
     """Columns that ``compare`` makes of every row and the one after it.
 
     The last row is followed by the first.  ``compare`` gets a frame with the
-    columns of ``rows`` and the following row's as ``next_<column>``.  Rows are
-    shuffled once; only those at the ends of partitions are stored whole, to
+    columns of ``rows`` and the following row's as ``next_<column>``.
+    ``derived`` adds columns to every row once it is in place, so that costly ones
+    are neither shuffled nor computed for finding the order.  Rows are shuffled
+    once; only those at the ends of partitions are stored whole, to
     meet their neighbours in a second step.  Rows that tie in ``order`` follow
     each other in any order.
     """
-    pairs = _paired(rows, order)
+    rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(derived or {})
+    pairs = _paired(rows)
     whole = F.when(F.col("first") | F.col("last"), F.struct(*rows.columns)).alias("_row")
     found = stored(pairs.select(*compare(pairs), F.col("part").alias("_part"), F.col("first").alias("_first"), F.col("last").alias("_last"), whole), "neighbours")
     firsts = found.filter("_first").select(F.col("_part").alias("_next"), F.col("_row").alias("_after"))
