@@ -101,7 +101,8 @@ def _draws(word: np.ndarray, weight: np.ndarray) -> np.ndarray:
     if len(several):
         level = np.floor(np.log(weight[several].astype(np.float32))[:, None] / r[several] + shift[several])
         shift[several] -= level
-        identity[several] = mix(identity[several] + level.astype(np.int64).view(np.uint64))
+        # Level 0 keeps the identity that it has for a word that occurs once.
+        identity[several] ^= mix(level.astype(np.int64).view(np.uint64))
     rank = (log_c - r * (1 - shift)).view(np.int32)
     # Negative floating point numbers sort backwards as integers; flipping their other bits puts that right.
     rank = (rank ^ (rank >> 31 & 0x7FFFFFFF)).astype(np.int64) + (1 << 31)
