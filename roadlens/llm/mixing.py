@@ -8,7 +8,7 @@ available token.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.llm.quality import words
@@ -28,13 +28,18 @@ def tempered_shares(cells: DataFrame, by: str, power: float) -> DataFrame:
 
 
 def _raked(state: DataFrame, by: str, aim: DataFrame) -> DataFrame:
-    """``state`` with weights scaled to the shares in ``aim``; what a full cell cannot take goes to the others of its value."""
-    free = F.sum(F.when(F.col("weight") < F.col("most"), F.col("weight")).otherwise(0.0))
-    now = state.groupBy(by).agg(F.sum("weight").alias("now"), free.alias("free")).join(aim, by, "left")
+    """``state`` with weights scaled to the shares in ``aim``; what a full cell cannot take goes to the others of its value.
+
+    The sums are windows over the cells, so that ``state`` enters the plan once
+    however many targets follow each other.
+    """
+    cells = Window.partitionBy(by)
+    free = F.when(F.col("weight") < F.col("most"), F.col("weight")).otherwise(0.0)
+    state = state.select("*", F.sum("weight").over(cells).alias("now"), F.sum(free).over(cells).alias("free")).join(aim, by, "left")
     share = F.coalesce("share", F.lit(0.0))
     more = F.when(F.col("free") > 0, (share - F.col("now") + F.col("free")) / F.col("free")).otherwise(1.0)
     factor = F.when(F.col("now") <= 0, 0.0).when(share <= F.col("now"), share / F.col("now")).otherwise(more)
-    return state.join(now.select(by, factor.alias("factor")), by).withColumn("weight", F.least("most", F.col("weight") * F.col("factor"))).drop("factor")
+    return state.withColumn("weight", F.least("most", F.col("weight") * factor)).drop("now", "free", "share")
 
 
 def fitted_cells(cells: DataFrame, targets: dict[str, DataFrame], budget: float = 0.0) -> DataFrame:

@@ -114,6 +114,17 @@ def test_fitted_weights_meet_every_margin(spark):
             assert sum(r["weight"] for r in fitted if r[by] == value) == pytest.approx(part, rel=2e-3)
 
 
+def test_raking_reads_the_cells_once_however_many_margins_follow(spark):
+    state = spark.range(40).selectExpr("id % 4 as a", "id % 5 as b", "1 / 40D as weight", "1D as most", "'cell' as mark")
+    reads = []
+    for margins in (["a"], ["a", "b"], ["a", "b", "a", "b"]):
+        raked = state
+        for by in margins:
+            raked = mixing._raked(raked, by, spark.createDataFrame([(k, 0.2) for k in range(5)], f"{by} long, share double"))
+        reads.append(raked._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 40"))
+    assert reads == [1, 1, 1]
+
+
 def test_mixture_handles_odd_rows(docs):
     found = by_id(mixing.mixed(docs, mixing.text_form(F.col("text"))))
     assert len(found) == docs.count() and max(r["probability"] for r in found.values()) == pytest.approx(1)
