@@ -1,7 +1,9 @@
 """From landed archives to the lake, catalog tables and exports.
 
 The lake holds one Parquet dataset per entity, partitioned by the year of the
-archive (``file_year``).  Writes use dynamic partition overwrite, so loading a
+archive (``file_year``).  The columns of each entity are kept in a list that
+only grows, so no load, re-run or drifting header ever takes a column away.
+Writes use dynamic partition overwrite, so loading a
 set of years replaces exactly those years' partitions and leaves every other
 partition's files untouched; running the same load twice changes nothing.
 """
@@ -13,9 +15,12 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadlens.plans import decoded
+from roadlens.plans.quality import assert_year_coverage
 from roadlens.sources import archive
+from roadlens.sources.tables import stored
 
 ENTITIES = ("accident", "person", "vehicle")
 PARTITION = "file_year"
@@ -59,20 +64,67 @@ def entity_header_names(lines: DataFrame) -> dict[str, list[str]]:
     return {e: sorted(v) for e, v in out.items()}
 
 
-def entity_rows(lines: DataFrame, entity: str, columns: list[str] | None = None, normalise: bool = True) -> DataFrame:
+def lake_columns(spark: SparkSession, lake_root: str) -> dict[str, list[str]]:
+    """The columns of each entity in the lake, as the loads so far have found them."""
+    listed = stored(spark, f"{lake_root}/_columns")
+    out: dict[str, list[str]] = {e: [] for e in ENTITIES}
+    for r in listed.select("entity", "column").distinct().orderBy("entity", "column").collect() if listed is not None else []:
+        if r.column.lower() not in {c.lower() for c in out[r.entity]}:
+            out[r.entity].append(r.column)
+    return out
+
+
+def extend_lake_columns(spark: SparkSession, lake_root: str, names: dict[str, list[str]]) -> dict[str, list[str]]:
+    """Add header names that the lake does not know yet, and return all of its columns.
+
+    Names that differ only in case are one column, spelled as the entity's
+    listed column or else as it came first.
+    """
+    columns = lake_columns(spark, lake_root)
+    added = []
+    for entity, seen in names.items():
+        listed = {c.lower(): c for c in decoded.ENTITY_COLUMNS[entity]}
+        known = {c.lower() for c in columns[entity]}
+        new = {}
+        for name in seen:
+            if name.lower() not in known:
+                new.setdefault(name.lower(), listed.get(name.lower(), name))
+        columns[entity] = sorted([*columns[entity], *new.values()])
+        added += [(entity, c) for c in new.values()]
+    if added:
+        spark.createDataFrame(added, "entity string, column string").coalesce(1).write.mode("append").parquet(f"{lake_root}/_columns")
+    return columns
+
+
+def read_lake(spark: SparkSession, lake_root: str, entity: str) -> DataFrame:
+    """One entity of the lake with all of its columns; files from before a column was known hold NULL there."""
+    fields = [T.StructField(c, T.StringType()) for c in [*lake_columns(spark, lake_root)[entity], "source_archive", "source_member"]]
+    schema = T.StructType([*fields, T.StructField("landed_at", T.TimestampType()), T.StructField(PARTITION, T.IntegerType())])
+    path = f"{lake_root}/{entity}"
+    return spark.createDataFrame([], schema) if stored(spark, path) is None else spark.read.schema(schema).parquet(path)
+
+
+def entity_rows(lines: DataFrame, entity: str, columns: list[str] | None = None, normalise: bool = True, names: list[str] | None = None) -> DataFrame:
     """Data rows of one entity from archive lines, every value kept as text.
 
     Columns are matched to each member's own header by name, so drifting
-    column orders align.  ``columns`` defaults to the union of the header names
+    column orders align; ``names`` lists the header names that occur, whose case
+    may differ from the columns'.  A member without a ``YEAR`` column takes its
+    archive's year.  ``columns`` defaults to the union of the header names
     seen for the entity (a small driver-side list).
     """
     mine = lines.filter(F.col("entity") == entity)
     if columns is None:
         heads = archive.header_names(mine).select(F.explode("names").alias("c")).filter(F.col("c") != "").distinct()
         columns = sorted(r.c for r in heads.collect())
-    wide = archive.wide_form(mine, columns, normalise)
+    spellings = {c: [c, *(n for n in names or [] if n != c and n.lower() == c.lower())] for c in columns}
+    wide = archive.wide_form(mine.withColumn("_header", F.col("header")), columns, normalise, spellings, keep=["_header"])
+    values = {c: F.col(c) for c in columns}
+    if "YEAR" in values:
+        has_year = F.array_contains(F.split(F.upper("_header"), ","), "YEAR")
+        values["YEAR"] = F.when(has_year, F.col("YEAR")).otherwise(F.col("archive_year").cast("string")).alias("YEAR")
     return wide.select(
-        *columns,
+        *values.values(),
         F.col("path").alias("source_archive"),
         F.col("member").alias("source_member"),
         F.col("modificationTime").alias("landed_at"),
@@ -114,7 +166,8 @@ def ingest_archives(archives: DataFrame, lake_root: str, years: list[int] | None
     lines = archive.member_lines(archives).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         names = entity_header_names(lines)
-        write_lake({e: entity_rows(lines, e, names.get(e, [])) for e in ENTITIES}, lake_root)
+        columns = extend_lake_columns(spark, lake_root, names)
+        write_lake({e: entity_rows(lines, e, columns[e], names=names.get(e)) for e in ENTITIES}, lake_root)
         (
             ingest_summary(lines)
             .write.mode("overwrite")
@@ -142,8 +195,8 @@ def lake_summary(spark: SparkSession, lake_root: str) -> DataFrame:
     """Rows stored per (entity, year) in the lake."""
     parts = []
     for e in ENTITIES:
-        df = spark.read.parquet(f"{lake_root}/{e}")
-        parts.append(df.groupBy(F.col(PARTITION).cast("int").alias("year")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(e).alias("entity"), "year", "rows"))
+        df = read_lake(spark, lake_root, e)
+        parts.append(df.groupBy(F.col(PARTITION).alias("year")).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(e).alias("entity"), "year", "rows"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -162,13 +215,34 @@ def register_external_tables(spark: SparkSession, lake_root: str, suffix: str =
                 raise RuntimeError(f"{name} exists as a {kind} table; only an external table is replaced")
             # Dropping an external table removes its definition only; the lake files stay.
             spark.sql(f"DROP TABLE {name}")
-        spark.catalog.createTable(name, path=f"{lake_root}/{e}", source="parquet")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in read_lake(spark, lake_root, e).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{lake_root}/{e}'")
         spark.catalog.recoverPartitions(name)
         t = spark.table(name)
         parts.append(t.agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct(PARTITION).cast("int").alias("year_count")).select(F.lit(name).alias("table_name"), "row_count", "year_count"))
     return reduce(DataFrame.unionByName, parts)
 
 
+def mart_inputs(spark: SparkSession, lake_root: str, years: list[int] | None = None) -> dict[str, DataFrame]:
+    """The three entity tables that the marts are built from, read from the lake alone.
+
+    Fails if an entity has no rows in one of ``years`` (by default every year
+    that any load of the lake has seen).  Rows name their yearly file, whose
+    year stands in where ``YEAR`` is NULL.
+    """
+    seen = spark.read.parquet(f"{lake_root}/_manifest").select("year").distinct()
+    required = seen if years is None else spark.createDataFrame([(y,) for y in years], "year int")
+    entities = spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
+    # Three entities times some dozens of years.
+    found = required.crossJoin(entities).join(lake_summary(spark, lake_root), ["entity", "year"], "left")
+    assert_year_coverage(found.withColumn("present", F.col("rows").isNotNull()))
+    out = {}
+    for e in ENTITIES:
+        file = F.format_string(f"raw/{e}/%d_{e}.parquet", F.col(PARTITION))
+        out[e] = read_lake(spark, lake_root, e).withColumns({"SOURCE_FILE": file, "LOADED_AT": F.col("landed_at")})
+    return out
+
+
 def consolidate_entity_csv(lines: DataFrame, entity: str) -> DataFrame:
     """Single-folder consolidation of one entity's yearly CSV files.
 

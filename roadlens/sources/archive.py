@@ -139,14 +139,18 @@ def normalise_integer_text(value) -> F.Column:
     return F.when(v.rlike(r"^[+-]?[0-9]+$"), F.when(digits == "-0", "0").otherwise(digits)).otherwise(v)
 
 
-def wide_form(lines: DataFrame, columns: list[str], normalise: bool = True) -> DataFrame:
-    """Data lines as rows with the given columns (absent ones NULL), matched to the header by name."""
+def wide_form(lines: DataFrame, columns: list[str], normalise: bool = True, spellings: dict[str, list[str]] | None = None, keep: list[str] | None = None) -> DataFrame:
+    """Data lines as rows with the given columns (absent ones NULL), matched to the header by name.
+
+    ``spellings`` names the headers that a column may stand under, if others than its own;
+    ``keep`` names columns of ``lines`` to carry along.
+    """
     data = lines.filter(F.col("line") > 0)
     out = []
     for c in columns:
-        v = _value_at(c)
+        v = F.coalesce(*[_value_at(x) for x in (spellings or {}).get(c, [c])])
         out.append((normalise_integer_text(v) if normalise else v).alias(c))
-    return data.select("path", "modificationTime", "member", "entity", "archive_year", "line", *out)
+    return data.select("path", "modificationTime", "member", "entity", "archive_year", "line", *(keep or []), *out)
 
 
 def scan_archives(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
