@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.plans import reports
+from roadlens.plans import reports, vehicle_types
 from roadlens.sources import tables
 
 
@@ -222,3 +222,18 @@ def night_crash_share(spark: SparkSession, root: str) -> DataFrame:
 def ems_response_by_rural_urban(spark: SparkSession, root: str) -> DataFrame:
     """EMS response minutes per year and rural/urban class."""
     return reports.ems_response_by_rural_urban(tables.crash(spark, root))
+
+
+def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Crashes and deaths for every choice of state, year and vehicle make."""
+    return reports.dashboard_extract(tables.crash(spark, root), tables.vehicles(spark, root))
+
+
+def vehicle_type_fatalities(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and deaths in them per year and vehicle type."""
+    return vehicle_types.vehicle_type_fatalities(tables.vehicles(spark, root), tables.bodies(spark, root), tables.body_types(spark, root))
+
+
+def vehicle_type_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicles and deaths on each side of two-vehicle crashes, per pair of vehicle types."""
+    return vehicle_types.vehicle_type_collisions(tables.vehicles(spark, root), tables.bodies(spark, root), tables.body_types(spark, root))

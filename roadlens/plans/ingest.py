@@ -232,9 +232,8 @@ def mart_inputs(spark: SparkSession, lake_root: str, years: list[int] | None = N
     """
     seen = spark.read.parquet(f"{lake_root}/_manifest").select("year").distinct()
     required = seen if years is None else spark.createDataFrame([(y,) for y in years], "year int")
-    entities = spark.createDataFrame([(e,) for e in ENTITIES], "entity string")
-    # Three entities times some dozens of years.
-    found = required.crossJoin(entities).join(lake_summary(spark, lake_root), ["entity", "year"], "left")
+    wanted = required.select("year", F.explode(F.array(*map(F.lit, ENTITIES))).alias("entity"))
+    found = wanted.join(lake_summary(spark, lake_root), ["entity", "year"], "left")
     assert_year_coverage(found.withColumn("present", F.col("rows").isNotNull()))
     out = {}
     for e in ENTITIES:

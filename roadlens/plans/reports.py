@@ -637,3 +637,27 @@ def ems_response_by_rural_urban(crash: DataFrame) -> DataFrame:
         F.avg("minutes").alias("mean_minutes"),
         F.median("minutes").cast("double").alias("median_minutes"),
     )
+
+
+def dashboard_extract(crash: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Crashes and deaths for every choice of state, year and vehicle make, totals included.
+
+    ``All`` stands for every state or make, a NULL year for all years.  A crash
+    counts once per choice, however many vehicles of that make it has, so the
+    makes of a year can add up to more than its total.  Both kinds of rows are
+    summed to one row per state, year and make before the totals are formed.
+    """
+    per_key = _crash_rows_by_key(crash, "STATE_CODE", "Year").filter(F.col("Year").isNotNull())
+    makes = decoded.decoded_vehicles(vehicle).select("UNIQ_ID", F.col("MAKE").alias("Make")).filter(F.col("Make").isNotNull()).distinct()
+
+    def summed(df: DataFrame, *keys: Column) -> DataFrame:
+        return df.groupBy(*keys).agg(F.sum("n").alias("n"), F.coalesce(F.sum("d"), F.lit(0)).alias("d"))
+
+    place = [_state().alias("State"), F.col("Year")]
+    every = summed(per_key, *place).withColumn("Make", F.lit("All"))
+    by_make = summed(per_key.join(makes, "UNIQ_ID"), *place, F.col("Make"))
+    cells = every.unionByName(by_make)
+    # Every row counts for its own state and year, for either total and for both.
+    choices = F.array(*[F.struct(s.alias("State"), y.alias("Year")) for s in (F.col("State"), F.lit("All")) for y in (F.col("Year"), F.lit(None).cast("int"))])
+    out = cells.select("Make", "n", "d", F.explode(choices).alias("c")).groupBy("c.State", "c.Year", "Make")
+    return out.agg(F.sum("n").alias("crashes"), F.sum("d").cast("bigint").alias("Fatals")).select("State", "Year", "Make", "crashes", "Fatals")

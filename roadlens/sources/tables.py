@@ -16,6 +16,8 @@ VEHICLE = "crash_vehicle"
 PERSON = "crash_person"
 ARCHIVE = "landed_archive"
 CITY = "geo_city"
+BODY = "vehicle_body"
+BODY_TYPE = "body_type_code"
 
 
 def table_path(root: str, name: str) -> str:
@@ -50,6 +52,14 @@ def cities(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CITY)
 
 
+def bodies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, BODY)
+
+
+def body_types(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, BODY_TYPE)
+
+
 def stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet dataset at ``path``, or None before anything was written there.
 
