@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.plans import forecast, reports
-from roadlens.session import run_dir
+from roadlens.session import run_dir, shared_dir
 from roadlens.sources import tables
 
 
@@ -58,19 +61,48 @@ def arima_fit(spark: SparkSession, root: str, max_order: int = 5, model_path: st
     return store_models(spark, forecast.arima_fit(_series(spark, root).drop("filled"), max_order), path)
 
 
-def arima_evaluate(spark: SparkSession, root: str) -> DataFrame:
-    """Fit diagnostics per state model."""
-    return forecast.arima_evaluate(arima_fit(spark, root))
+def current_models(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """The stored models of the tables below ``root``, after fitting those whose deaths have changed.
+
+    Without a ``model_path`` they are kept in the shared folder under the name of
+    ``root``, so that all jobs over the same tables use the same models.
+    """
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:32]
+    path = model_path or f"{shared_dir(spark)}/roadlens/current_models/{name}"
+    return forecast.refresh_models(_series(spark, root), path)
+
+
+def arima_evaluate(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Fit diagnostics of the stored models."""
+    return forecast.arima_evaluate(current_models(spark, root, model_path))
+
 
+def arima_coefficients(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Coefficients of the stored models."""
+    return forecast.arima_coefficients(current_models(spark, root, model_path))
 
-def arima_coefficients(spark: SparkSession, root: str) -> DataFrame:
-    """Fitted coefficients per state model."""
-    return forecast.arima_coefficients(arima_fit(spark, root))
 
+def arima_forecast(spark: SparkSession, root: str, horizon: int = 3, level: float = 0.9, model_path: str | None = None) -> DataFrame:
+    """Forecasts of the stored models with standard errors and intervals."""
+    return forecast.arima_forecast(current_models(spark, root, model_path), horizon, level)
 
-def arima_forecast(spark: SparkSession, root: str, horizon: int = 3, level: float = 0.9) -> DataFrame:
-    """ARIMA forecasts per state with standard errors and intervals."""
-    return forecast.arima_forecast(arima_fit(spark, root), horizon, level)
+
+#: Rows loaded from this time on arrive after the first models were fitted.
+FIRST_FIT = "2021-06-01 00:00:00"
+
+
+def forecast_model_refresh(spark: SparkSession, root: str, first_fit: str = FIRST_FIT, model_path: str | None = None) -> DataFrame:
+    """Fit a model per state on the rows loaded before ``first_fit`` (UTC), refit only where later rows change the deaths, and forecast.
+
+    ``refitted`` tells the states whose model is from the second run.
+    """
+    path = model_path or run_dir(spark, "forecast_models")
+    crash = tables.crash(spark, root)
+    early = F.unix_seconds("LOADED_AT") < F.unix_seconds(F.to_timestamp(F.lit(f"{first_fit}+00:00")))
+    forecast.refresh_models(forecast.gap_fill(reports.fatalities_by_state_year(crash.filter(early))), path)
+    models = forecast.refresh_models(forecast.gap_fill(reports.fatalities_by_state_year(crash)), path)
+    ahead = forecast.arima_forecast(models).join(models.select("State", "refitted"), "State")
+    return ahead.select("State", "Year", "refitted", "value", "lower", "upper")
 
 
 def state_fatality_forecast(spark: SparkSession, root: str, model_path: str | None = None, horizon: int = 3) -> DataFrame:

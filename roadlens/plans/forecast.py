@@ -16,12 +16,13 @@ import math
 from statistics import NormalDist
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens import ship_code
 from roadlens.operators import arima
+from roadlens.sources.tables import stored
 
 def gap_fill(series: DataFrame, id_col: str = "State", period: str = "Year", value: str = "Fatals") -> DataFrame:
     """Regular yearly series: repeats summed, interior missing periods filled on a straight line.
@@ -181,6 +182,51 @@ def arima_fit(series: DataFrame, max_order: int = 5, orders: tuple | None = None
     return series.select("State", "Year", "Fatals").groupBy("State").applyInPandas(_fit_group(max_order, orders), MODEL_SCHEMA)
 
 
+def series_digests(series: DataFrame) -> DataFrame:
+    """``(State, series)``: a digest of each state's yearly values, equal only for equal series."""
+    points = F.sort_array(F.collect_list(F.struct("Year", "Fatals")))
+    return series.groupBy("State").agg(F.sha2(F.to_json(points), 256).alias("series"))
+
+
+def current_models(spark: SparkSession, path: str) -> DataFrame | None:
+    """The latest stored model of every state, or None before anything was stored at ``path``."""
+    models = stored(spark, path)
+    if models is None:
+        return None
+    latest = F.max_by(F.struct(*[c for c in models.columns if c != "State"]), "version").alias("m")
+    return models.groupBy("State").agg(latest).select("State", "m.*")
+
+
+def refresh_models(series: DataFrame, path: str, max_order: int = 5) -> DataFrame:
+    """Fit the states whose series is not the one behind their stored model, and return all current models.
+
+    Models are only ever added: each fit is stored with the number of its run
+    (``version``) and a digest of its series, and the latest one of a state
+    counts.  A failed run therefore leaves the models as they were, and a run
+    without news stores nothing.  ``refitted`` tells the models of this run.
+    """
+    spark = series.sparkSession
+    series = series.select("State", "Year", "Fatals")
+    digests = series_digests(series)
+    known = current_models(spark, path)
+    version = 1
+    if known is not None:
+        version = known.agg(F.max("version")).first()[0] + 1
+        digests = digests.join(known.select("State", "series"), ["State", "series"], "left_anti")
+    # One short row per state.
+    stale = digests.persist()
+    try:
+        if not stale.isEmpty():
+            fitted = arima_fit(series.join(stale, "State", "left_semi"), max_order)
+            fitted.join(stale, "State").withColumn("version", F.lit(version)).write.mode("append").parquet(path)
+    finally:
+        stale.unpersist()
+    models = current_models(spark, path)
+    if models is None:
+        models = spark.createDataFrame([], T.StructType([*MODEL_SCHEMA.fields, T.StructField("series", T.StringType()), T.StructField("version", T.IntegerType())]))
+    return models.withColumn("refitted", F.col("version") == version)
+
+
 def arima_evaluate(models: DataFrame) -> DataFrame:
     """Fit diagnostics per model."""
     return models.select("State", "p", "d", "q", "has_drift", "log_likelihood", "aic", "variance", "status")
