@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -121,16 +122,23 @@ def _stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
+@cache
+def _labels(end: str, bits: int) -> list[str]:
+    """All ids of that many bits as text, each followed by ``end``: looking them up is faster than writing them out."""
+    return [f"{k}{end}" for k in range(1 << bits)]
+
+
 def aligned(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[int, str, np.ndarray]:
     """Number of groups, the groups as text, and the linked ids as ``a << 32 | b``, one per overlap."""
-    names_a, names_b = a.tolist(), b.tolist()
+    labels_a, labels_b = (list(map(_labels(end, int(x.max()).bit_length()).__getitem__, x.tolist())) for x, end in ((a, "|"), (b, ";")))
     found, at_a, at_b = matched(ends_a, ends_b)
     text = []
     for i, end_a, j, end_b in found:
         if end_b:
-            text.append(f"{','.join(map(str, names_a[i:end_a]))}|{','.join(map(str, names_b[j:end_b]))};")
+            text.append("".join(labels_a[i:end_a]).replace("|", ",", end_a - i - 1))
+            text.append("".join(labels_b[j:end_b]).replace(";", ",", end_b - j - 1))
         else:
-            text.append("%d|%d;" * (end_a - i) % tuple(chain.from_iterable(zip(names_a[i:end_a], names_b[j : j + end_a - i]))))
+            text += chain.from_iterable(zip(labels_a[i:end_a], labels_b[j : j + end_a - i]))
     starts_a, ends, starts_b = np.array([(i, end_a, j) for i, end_a, j, end_b in found if not end_b], dtype=np.int64).reshape(-1, 3).T
     lengths = ends - starts_a
     places = [np.concatenate((_stretches(x, lengths), np.array(y, dtype=np.int64))) for x, y in ((starts_a, at_a), (starts_b, at_b))]
