@@ -29,8 +29,9 @@ UNKNOWN = "und"
 
 
 def letters(text: Column) -> Column:
-    """Lower-cased letters, with one blank for whatever stands between words."""
-    return F.lower(F.trim(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), r"[^\p{L}\p{M}]+", " ")))
+    """Lower-cased letters with their marks, and one blank for whatever stands between words; empty without a letter."""
+    text = text.cast("string")
+    return F.when(text.rlike(r"\p{L}"), F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))).otherwise("")
 
 
 def language_samples(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:

@@ -30,6 +30,17 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def _target(link: Column, host_col: Column, path_col: Column) -> Column:
+    """The full URL that a link on a page of this host and path leads to; null if it leads to no page."""
+    folder = F.regexp_replace(path_col, "[^/]*$", "")
+    steps = F.split(F.when(link.startswith("/"), link).when(link.rlike("^[?#]"), path_col).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), link)), "(?=[?#])", 2)
+    above = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    walked = F.aggregate(F.split(steps[0], "/"), F.array().cast("array<string>"), lambda kept, x: F.when(x == "..", above(kept)).when(x == ".", kept).otherwise(F.concat(kept, F.array(x))))
+    # A path that ends in a dot segment names a folder.
+    own = F.concat(F.lit("http://"), host_col, F.array_join(walked, "/"), F.when(steps[0].rlike(r"/\.{1,2}$"), "/").otherwise(""))
+    return F.when(link.rlike("(?i)^[a-z][a-z0-9+.-]*://"), link).when(link.startswith("//"), F.concat(F.lit("http:"), link)).when(~link.rlike("(?i)^[a-z][a-z0-9+.-]*:"), own)
+
+
 def _rule(host_col: Column, path_col: Column, rules: list[tuple[str, str, str]]) -> tuple[Column, Column]:
     """The longest rule that fits and its verdict; null without one."""
     name, verdict = F.lit(None).cast("string"), F.lit(None).cast("string")
@@ -47,7 +58,7 @@ def page_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, i
     allowed otherwise.  Two URLs are connected by a canonical link or an
     immediate redirect in the page's markup, over any number of steps.
     Scheme, query and fragment do not tell URLs apart.  A link without a host
-    belongs to the page's own.  A null URL has an empty host and path and is
+    is followed from the page's own path.  A null URL has an empty host and path and is
     connected with nothing.  Other columns are ignored; repeated rows are repeated.
     """
     text = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
@@ -55,8 +66,8 @@ def page_verdicts(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, i
     rows = pages.select(F.col(id_col).alias("id"), host(url).alias("host"), path(url).alias("path"), F.array(*(F.regexp_extract(text, p, 1) for p in (_CANONICAL, _REFRESH))).alias("links"))
     rows = stored(rows, "url_rules/pages")
     node = F.concat("host", F.when(F.col("path") == "", "/").otherwise(F.col("path")))
-    links = rows.filter("host <> ''").select(node.alias("a"), "host", F.explode("links").alias("link")).filter("link <> ''")
-    full = F.when(F.col("link").contains("://"), F.col("link")).when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).when(F.col("link").startswith("/"), F.concat(F.lit("http://"), "host", "link"))
+    links = rows.filter("host <> ''").select(node.alias("a"), "host", "path", F.explode("links").alias("link")).filter("link <> ''")
+    full = _target(F.col("link"), F.col("host"), F.col("path"))
     edges = links.select("a", host(full).alias("host"), path(full).alias("path")).filter("host <> ''").select("a", node.alias("b"))
     edges = stored(edges, "url_rules/edges")
     groups = connected_components(edges, "a", "b")

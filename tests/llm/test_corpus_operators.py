@@ -274,3 +274,40 @@ def test_leak_is_found_beside_a_stretch_with_more_shared_grams_and_too_many_edit
     docs = spark.createDataFrame([(1, f"{prose(1, 50)} {leak} {prose(2, 50)}")], "doc_id long, text string")
     found = contamination.benchmark_leaks(docs, spark.createDataFrame([(5, item)], "item_id long, text string")).collect()
     assert [(r["doc_id"], r["item_id"], r["edits"]) for r in found] == [(1, 5, 5)]
+
+
+def test_links_are_followed_from_their_page(spark):
+    wanted = {
+        "next.html": "http://a.org/x/next.html",
+        "../up": "http://a.org/up",
+        "../../../top": "http://a.org/top",
+        "./": "http://a.org/x/",
+        "?p=2": "http://a.org/x/page",
+        "/login?next=http://example.org/es/x": "http://a.org/login",
+        "//b.org/y": "http://b.org/y",
+        "HTTPS://c.org/../z": "HTTPS://c.org/../z",
+        "mailto:someone": None,
+    }
+    df = spark.createDataFrame([(x,) for x in wanted], "link string")
+    assert {r[0]: r[1] for r in df.select("link", url_rules._target(F.col("link"), F.lit("a.org"), F.lit("/x/page"))).collect()} == wanted
+
+
+def test_a_query_that_names_a_blocked_page_blocks_nothing(spark):
+    page = "<link rel=canonical href='{}'>"
+    rows = [(1, "http://fine.net/x", page.format("/login?next=http://example.org/es/x")), (2, "http://alias.net/x", page.format("http://example.org/es/x")), (3, "http://fine.net/a/b", page.format("c")), (4, "http://fine.net/a/c", page.format("http://example.org/es/"))]
+    found = {r.page_id: r.verdict for r in url_rules.page_verdicts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "allow", 2: "block", 3: "block", 4: "block"}
+
+
+def test_marks_without_a_letter_have_no_language(spark):
+    df = spark.createDataFrame([(1, "\u0301 12 \u0301"), (2, None), (3, "le")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(df, {"xx": prose(1, 300)}).collect()} == {1: "und", 2: "und", 3: "xx"}
+
+
+def test_special_tokens_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    path = token_shards.default_tokenizer()
+    texts = ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>c  <|endoftext|>", "<|endoftext|> plain words"]
+    plain = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in token_shards.PieceTokenizer(path).encode(texts)] == plain
