@@ -33,7 +33,7 @@ def archive_member_scan(archives: DataFrame) -> DataFrame:
 
 def schema_drift_report(archives: DataFrame) -> DataFrame:
     """Per archive member, the expected columns it lacks and the unexpected ones it has."""
-    heads = archive.header_names(archive.member_lines(archives))
+    heads = archive.header_names(archive.member_lines(archives, headers_only=True))
     expected = F.create_map(
         *[x for e in ENTITIES for x in (F.lit(e), F.array(*[F.lit(c) for c in decoded.ENTITY_COLUMNS[e]]))]
     )

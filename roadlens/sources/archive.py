@@ -52,8 +52,8 @@ def path_year(path: F.Column) -> F.Column:
     return F.regexp_extract(path, r"([0-9]{4})[^/]*$", 1).try_cast("int")
 
 
-def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], keep_header_lines: bool):
-    """Rows for every selected member: one meta row (line 0) and one row per data line."""
+def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], keep_header_lines: bool, headers_only: bool = False):
+    """Rows for every selected member: one meta row (line 0) and, unless ``headers_only``, one row per data line."""
     year = archive_year(path)
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         for info in zf.infolist():
@@ -70,6 +70,8 @@ def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], ke
                     if header is None:
                         header = line
                         yield (path, mtime, name, entity, year, header, 0, None)
+                        if headers_only:
+                            break
                         continue
                     if line == "":
                         continue
@@ -81,12 +83,13 @@ def _member_lines(path: str, mtime, content: bytes, members: tuple[str, ...], ke
                     yield (path, mtime, name, entity, year, "", 0, None)
 
 
-def member_lines(archives: DataFrame, members: tuple[str, ...] = MEMBERS, keep_header_lines: bool = False) -> DataFrame:
+def member_lines(archives: DataFrame, members: tuple[str, ...] = MEMBERS, keep_header_lines: bool = False, headers_only: bool = False) -> DataFrame:
     """Lines of the selected CSV members of every archive.
 
     One meta row per member has ``line`` 0 and NULL ``text``; data lines are
     numbered from 1, counting only data lines.  Empty lines are skipped, and so
-    are repeated header lines unless ``keep_header_lines``.
+    are repeated header lines unless ``keep_header_lines``.  With ``headers_only``
+    each member is unzipped no further than its first line.
     """
     wanted = tuple(m.lower() for m in members)
     cols = [f.name for f in LINE_SCHEMA.fields]
@@ -95,7 +98,7 @@ def member_lines(archives: DataFrame, members: tuple[str, ...] = MEMBERS, keep_h
         buf = []
         for pdf in batches:
             for path, mtime, content in zip(pdf["path"], pdf["modificationTime"], pdf["content"]):
-                for row in _member_lines(path, mtime, bytes(content), wanted, keep_header_lines):
+                for row in _member_lines(path, mtime, bytes(content), wanted, keep_header_lines, headers_only):
                     buf.append(row)
                     if len(buf) >= CHUNK_LINES:
                         yield pd.DataFrame(buf, columns=cols)

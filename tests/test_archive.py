@@ -94,6 +94,19 @@ def test_schema_drift(spark, archives):
     assert rep[(1990, "person")].extra == ["HOSP_MIN"]
 
 
+def test_headers_are_read_without_their_data(spark, archives):
+    heads = archive.member_lines(archives, headers_only=True)
+    assert heads.filter("line > 0").isEmpty() and heads.count() == 6
+    # Damaged data after the header does not matter: the member is not unzipped that far.
+    lines = "".join(f"{k},{k * 7919 % 100003}\n" for k in range(200_000))
+    content = bytearray(make_zip({"accident.csv": f"ST_CASE,STATE\n{lines}"}))
+    with zipfile.ZipFile(io.BytesIO(bytes(content))) as zf:
+        assert zf.infolist()[0].file_size > 1_000_000
+    content[len(content) // 2] ^= 0xFF
+    rows = archive._member_lines("1990_car.zip", None, bytes(content), archive.MEMBERS, False, headers_only=True)
+    assert [r[5] for r in rows] == ["ST_CASE,STATE"]
+
+
 def test_external_tables_show_every_year(spark, archives, tmp_dir):
     lake = f"{tmp_dir}/lake"
     ingest.ingest_archives(archives, lake)
