@@ -111,6 +111,12 @@ def _draws(word: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 def samples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The identities of every row's samples, as 16-bit numbers; all ones for a row without words."""
+    # Few texts at a time, so that their words take little room.
+    parts = [_samples(data, offsets[a : b + 1]) for a, b in chunks(offsets)]
+    return np.concatenate(parts) if parts else np.zeros((0, SAMPLES), dtype=np.uint16)
+
+
+def _samples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     best = np.full((len(offsets) - 1, SAMPLES), np.iinfo(np.uint64).max, dtype=np.uint64)
     row, word, weight = word_weights(data, offsets)
     for k in range(0, len(row), WORDS_AT_ONCE):

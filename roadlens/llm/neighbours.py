@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 from roadlens import ship_code
 from roadlens.llm.storage import stored
 
+#: Rows that are written next to their followers at once; bounds the memory that whole texts take.
+ROWS_AT_ONCE = 500
+
 
 def _paired(rows: DataFrame) -> DataFrame:
     """Every row of sorted partitions with the next one of its partition as ``next_<column>``.
@@ -38,8 +41,9 @@ def _paired(rows: DataFrame) -> DataFrame:
                 continue
             table = pa.Table.from_batches([batch])
             table = table if held is None else pa.concat_tables([held, table])
-            if len(table) > 1:
-                yield from pairs(table.slice(0, len(table) - 1), table.slice(1), False)
+            for k in range(0, len(table) - 1, ROWS_AT_ONCE):
+                n = min(ROWS_AT_ONCE, len(table) - 1 - k)
+                yield from pairs(table.slice(k, n), table.slice(k + 1, n), False)
             held = table.slice(len(table) - 1)
         if held is not None:
             yield from pairs(held, pa.Table.from_arrays([pa.nulls(1, x.type) for x in held.schema], names), True)
