@@ -33,7 +33,7 @@ CHECKS = {
 #: Characters on either side of a protected value in which words are judged.
 CONTEXT = 60
 #: Words that are judged, by the boundaries at which revealing terms are found.
-_TERM = r"(?<![\p{L}\p{N}])\p{L}{3,}+(?!\p{N})"
+_TERM = r"(?<![\p{L}\p{N}])\p{L}++(?!\p{N})"
 #: Different surroundings in which a word must stand beside a value, and the share of the value's information it must carry.
 SUPPORT = 3
 DISCLOSURE = 0.9
@@ -58,8 +58,8 @@ def revealing_terms(values: DataFrame, docs: DataFrame, text_col: str) -> DataFr
     contexts = values.distinct().select("value", F.xxhash64("context").alias("place"), F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(_TERM), F.lit(0)))).alias("term"))
     pairs = stored(contexts.groupBy("value", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= SUPPORT), "sanitisation/pairs")
     places = values.distinct().groupBy("value").agg(F.count("*").alias("own"))
-    terms = pairs.select("term").distinct()
-    spread = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(_TERM), F.lit(0)))).alias("term")).join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("documents"))
+    words = F.array_distinct(F.regexp_extract_all(F.col(text_col).cast("string"), F.lit(_TERM), F.lit(0)))
+    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     total = docs.agg(F.count("*")).scalar()
     judged = pairs.join(places, "value").join(spread, "term")
     information = F.log2(total / F.col("own"))

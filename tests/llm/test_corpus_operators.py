@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roadlens.llm import components, contamination, language, licences, line_windows, mixing, near_duplicates, quality, sanitisation, token_shards, url_rules
 from roadlens.llm.shingles import shingle_set
+from roadlens.llm.spans import matches
 from roadlens.llm.wavelet import WaveletMatrix
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, id long, score string"
@@ -257,6 +258,23 @@ def test_quality_score_rejects_words_that_trusted_texts_lack(spark):
     assert [k for k, r in sorted(found.items()) if r["kept"]] == list(range(50))
 
 
+def test_short_names_reveal_and_common_short_words_do_not(spark):
+    # Invented names and addresses, made up for the test.
+    rows = [*(f"王伟 wang@example.com {prose(k, 9)}" for k in range(5)), *(f"{prose(k, 9)} of Li, li@example.org" for k in range(5)), *(f"{prose(k, 40)} of a" for k in range(100, 160))]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(sanitisation.personal_data(docs))
+    spans = [[rows[k][x["start"] : x["end"]] for x in found[k]["spans"]] for k in range(len(rows))]
+    assert spans == [["wang@example.com", "王伟"]] * 5 + [["li@example.org", "Li"]] * 5 + [[]] * 60
+
+
+def test_match_positions_of_few_and_very_many_matches(spark):
+    texts = ["", "none", "1.2", "a 1.2 ", "1.2 b 😀 3.4", "3.4,3.4", *("1.2 é😀" * n for n in (3, 99, 100, 101, 5_000)), None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", F.expr(matches("text", "r'[0-9]+[.][0-9]+'")).alias("found")).collect()
+    for r in rows:
+        wanted = None if r["text"] is None else [(m.start(), m.end(), m.group()) for m in re.finditer("[0-9]+[.][0-9]+", r["text"])]
+        assert [tuple(x) for x in r["found"] or []] == (wanted or [])
+
+
 @pytest.mark.parametrize("line", ["Zelmira bo@example.com {}", "{}\nZelmira, bo@example.com", "{} bo@example.com: Zelmira"])
 def test_names_beside_punctuation_and_text_edges_reveal(spark, line):
     # Invented name and address, made up for the test.
