@@ -38,14 +38,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """
     state = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).filter("u <> v").distinct()
     state = stored(state, "components")
-    before = None
-    while True:
+    while not state.isEmpty():
         state = stored(_small_star(_large_star(state)).distinct(), "components")
-        # Every edge now points to a smaller node; equal checksums over equal counts mean a fixed point.
-        now = state.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
+        # Every edge now points to a smaller node.  Once no node has two of them or is pointed to itself, all are done.
+        ends = state.select("u", F.lit(1).alias("n"), F.lit(0).alias("target")).unionAll(state.select("v", F.lit(0), F.lit(1)))
+        if ends.groupBy("u").agg(F.sum("n").alias("n"), F.max("target").alias("target")).filter("n + target > 1 and n > 0").isEmpty():
             break
-        before = now
     return state.select(F.col("u").alias("node"), F.col("v").alias("component")).unionAll(
         state.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

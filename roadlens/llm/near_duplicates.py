@@ -238,8 +238,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     more = _confirmed(stored(_likely(rest, distinct, percent).select("a", "b"), "near_duplicates/rest"), texts, size, percent)
     more = stored(more, "near_duplicates/more")
 
-    final = connected_components(links.unionAll(more), "a", "b").withColumnRenamed("node", "id")
-    groups = distinct.select("set_key", "id").join(final, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    # Further links join whole groups, so only the groups' labels are followed again.
+    if not more.isEmpty():
+        ends = [rare.select(F.col("id").alias(x), F.col("label").alias(f"label_{x}")).distinct() for x in ("a", "b")]
+        joined = connected_components(more.join(ends[0], "a").join(ends[1], "b"), "label_a", "label_b")
+        joined = joined.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+        named = distinct.select("set_key", "id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        groups = named.join(joined, "component", "left").select("set_key", F.coalesce("whole", "component").alias("component"))
+    else:
+        groups = distinct.select("set_key", "id").join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
     return table.select("id", "n_shingles", "set_key").join(groups, "set_key", "left").select(
         F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
