@@ -8,8 +8,11 @@ by one scan and conformed by one projection, instead of one scan per file.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators import conform
@@ -40,6 +43,25 @@ def discover_csv(spark: SparkSession, root: str, glob: str = "[12]*.csv") -> lis
     return list_files(spark, root, glob)
 
 
+#: File headers and footers read at a time.
+READERS = 16
+
+
+def files_by_schema(spark: SparkSession, paths: Iterable[str], schema: Callable[[str], object]) -> dict[object, list[str]]:
+    """Paths grouped by what ``schema`` finds in each file.
+
+    Looking into a file is one small Spark task that reads its header or footer
+    only; many of them run at a time, so thousands of files don't queue up.
+    """
+    paths = list(paths)
+    with ThreadPoolExecutor(READERS) as pool:
+        found = list(pool.map(inheritable_thread_target(spark)(schema), paths))
+    groups = defaultdict(list)
+    for path, key in zip(paths, found):
+        groups[key].append(path)
+    return dict(groups)
+
+
 def stack_csv(spark: SparkSession, paths: list[str], columns: list[str] | None = None) -> DataFrame:
     """Stack CSV files by column name, every value as text.
 
@@ -48,9 +70,7 @@ def stack_csv(spark: SparkSession, paths: list[str], columns: list[str] | None =
     line) and each distinct header is read by one scan.  With ``columns`` each
     group is conformed to them, a missing ``YEAR`` taken from the file name.
     """
-    groups: dict[tuple, list[str]] = defaultdict(list)
-    for path in paths:
-        groups[tuple(csv_scan(spark, path).columns)].append(path)
+    groups = files_by_schema(spark, paths, lambda path: tuple(csv_scan(spark, path).columns))
     parts = []
     for header, group in groups.items():
         df = csv_scan(spark, group)
@@ -72,9 +92,46 @@ def tag_file_year(df: DataFrame, column: str = "YEAR") -> DataFrame:
     return df.withColumn(column, F.when(year != "", year))
 
 
+#: Column types for text values, narrowest first.
+VALUE_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+#: The form of a value, the type it is read as, and all types that can hold it.
+VALUE_FORMS = (
+    (r"^\s*[+-]?[0-9]+\s*$", "int", ("int", "bigint", "double")),
+    (r"^\s*[+-]?[0-9]+\s*$", "bigint", ("bigint", "double")),
+    (r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$", "double", ("double",)),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date", ("date", "timestamp")),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9:.]+(Z|[+-][0-9:]+)?$", "timestamp", ("timestamp",)),
+    (r"^(?i:true|false)$", "boolean", ("boolean",)),
+)
+
+
+def with_value_types(df: DataFrame) -> DataFrame:
+    """Text columns cast to the narrowest type that holds every value.
+
+    One aggregation looks at all columns of all rows: each value gives a bit set
+    of the types that can hold it, and a column's types are those common to all.
+    Columns that are always NULL, or whose values fit no common type, stay text.
+    """
+
+    def types(value: Column) -> Column:
+        out = F.when(value.isNull(), F.lit(None).cast("int"))
+        for form, kind, held_by in VALUE_FORMS:
+            out = out.when(value.rlike(form) & value.try_cast(kind).isNotNull(), sum(1 << VALUE_TYPES.index(k) for k in held_by))
+        return out.otherwise(0)
+
+    # Columns are numbered in the result, so no name can clash.
+    common = df.agg(*(F.bit_and(types(F.col(f"`{c}`"))).alias(str(i)) for i, c in enumerate(df.columns))).first()
+    kinds = [next((k for i, k in enumerate(VALUE_TYPES) if (bits or 0) >> i & 1), "string") for bits in common]
+    return df.select(*(F.col(f"`{c}`").try_cast(k).alias(c) for c, k in zip(df.columns, kinds)))
+
+
 def csv_to_parquet(spark: SparkSession, src: str, dest: str) -> None:
-    """Convert CSV with a header to Parquet with inferred column types."""
-    spark.read.option("header", True).option("inferSchema", True).option("escape", '"').csv(src).write.mode("overwrite").parquet(dest)
+    """Convert the CSV files of a folder to one Parquet dataset with inferred column types.
+
+    Files are aligned by column name: a column that a file lacks is NULL in its
+    rows, and a column's type fits the values of all files.
+    """
+    with_value_types(stack_csv(spark, list_files(spark, src, "*.csv"))).write.mode("overwrite").parquet(dest)
 
 
 def multi_year_scan(
@@ -88,14 +145,14 @@ def multi_year_scan(
     column gets the year of its file name.  A year whose file is missing (or
     unreadable) fails the load.
     """
-    groups: dict[str, list[str]] = defaultdict(list)
-    for year in sorted(files_by_year):
-        path = files_by_year[year]
+
+    def schema(path: str) -> str:
         try:
-            schema = spark.read.parquet(path).schema
+            return spark.read.parquet(path).schema.json()
         except Exception as e:
-            raise FileNotFoundError(f"no readable file for year {year}: {path}") from e
-        groups[schema.json()].append(path)
+            raise FileNotFoundError(f"no readable file: {path}") from e
+
+    groups = files_by_schema(spark, [files_by_year[year] for year in sorted(files_by_year)], schema)
     parts = []
     for paths in groups.values():
         df = spark.read.parquet(*paths)

@@ -73,6 +73,18 @@ def test_csv_to_parquet_infers_types_and_overwrite_replaces(spark, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/copy").count() == 2
 
 
+def test_csv_to_parquet_aligns_different_headers_by_name(spark, tmp_dir):
+    write_text(f"{tmp_dir}/in/1990_crash.csv", "ID,SPEED,NOTE,DAY,EMPTY,a.b\n1,5,7,1990-01-02,,x\n")
+    write_text(f"{tmp_dir}/in/1991_crash.csv", "NOTE,ID,SPEED,DAY,LIT\nwet,3000000000,2.5,1991-02-30,true\n007,2,,1991-01-01,\n")
+    write_text(f"{tmp_dir}/in/1992_crash.csv", "ID,SPEED\n")
+    files.csv_to_parquet(spark, f"{tmp_dir}/in", f"{tmp_dir}/out")
+    df = spark.read.parquet(f"{tmp_dir}/out")
+    kinds = {"ID": "bigint", "SPEED": "double", "NOTE": "string", "DAY": "string", "EMPTY": "string", "a.b": "string", "LIT": "boolean"}
+    assert dict(df.dtypes) == kinds
+    rows = sorted(tuple(r) for r in df.select("ID", "SPEED", "NOTE", "DAY", "`a.b`", "LIT").collect())
+    assert rows == [(1, 5.0, "7", "1990-01-02", "x", None), (2, None, "007", "1991-01-01", None, None), (3000000000, 2.5, "wet", "1991-02-30", None, True)]
+
+
 def test_quoted_text_survives_a_csv_round_trip(spark, tmp_dir):
     df = spark.createDataFrame([('a "b", c', "1"), ("plain", '"'), ("x,y", "")], "t string, n string").fillna("")
     files.csv_sink(df, f"{tmp_dir}/csv")
