@@ -61,3 +61,14 @@ def test_quarantine_splits_every_row_once(spark, tmp_dir):
     side = spark.read.parquet(f"{tmp_dir}/crash")
     assert side.count() == 1 and passed.count() == len(ROWS) - 1
     assert passed.filter(F.col("STATE").isNull()).count() == 1
+
+
+def test_copies_are_merged_after_rows_are_dealt_out(spark):
+    rows = [("1", "1985", "1", "1", "30", "f/1985_person.parquet")] * 3 + [("1", "1985", "1", "2", "30", "f/1985_person.parquet")]
+    persons = spark.createDataFrame(rows, "ST_CASE string, YEAR string, VEH_NO string, PER_NO string, AGE string, SOURCE_FILE string")
+    found = versions.person_rows(persons, distinct=True)
+    assert sorted(r.PER_NO for r in found.collect()) == ["1", "2"]
+    # A scan task that merged copies itself would hold nearly all its rows in memory.
+    merged = versions.person_rows(spark.createDataFrame(rows, persons.schema), distinct=True)
+    shuffles = merged._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert len(shuffles) == 2 and "Aggregate" in shuffles[0] and "Aggregate" not in shuffles[1]
