@@ -15,17 +15,17 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-#: Documents marked as good that the trusted word statistics are taken from.
-TRUSTED = 10_000
+#: Ids up to which their list is sent to every task: some 100 MB at most.
+BROADCAST_IDS = 5_000_000
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most: int = TRUSTED) -> DataFrame:
-    """Documents that people have marked as good: all, or ``most`` of them drawn by a hash of the id.
+def trusted_documents(docs: DataFrame, labels: DataFrame, most_sent: int = BROADCAST_IDS) -> DataFrame:
+    """All documents that people have marked as good.
 
-    The bound keeps the id list small enough to be sent to every task, so no text is shuffled.
+    Up to ``most_sent`` ids are sent to every task, so that no text is shuffled; a longer list is joined like any other.
     """
-    drawn = labels.filter("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    return docs.join(F.broadcast(drawn), "doc_id", "left_semi")
+    good = labels.filter("quality = 1").select("doc_id").distinct()
+    return docs.join(F.broadcast(good) if good.count() <= most_sent else good, "doc_id", "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roadlens.llm import components, contamination, language, licences, line_windows, mixing, near_duplicates, quality, sanitisation, token_shards, url_rules
+from roadlens.llm import components, contamination, jobs, language, licences, line_windows, mixing, near_duplicates, quality, sanitisation, token_shards, url_rules
 from roadlens.llm.shingles import shingle_set
 from roadlens.llm.spans import matches
 from roadlens.llm.wavelet import WaveletMatrix
@@ -329,3 +329,11 @@ def test_special_tokens_are_encoded_as_the_library_does():
     texts = ["<|endoftext|>", "a <|endoftext|> b<|endoftext|>c  <|endoftext|>", "<|endoftext|> plain words"]
     plain = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
     assert [np.frombuffer(x, dtype="<u4").tolist() for x in token_shards.PieceTokenizer(path).encode(texts)] == plain
+
+
+@pytest.mark.parametrize("most_sent", [10, 1_000_000])
+def test_all_documents_marked_as_good_are_trusted(spark, most_sent):
+    rows = spark.range(36_000).selectExpr("id AS doc_id", "'text' AS text")
+    labels = spark.range(36_000).selectExpr("id AS doc_id", "int(id % 3 = 0) AS quality")
+    trusted = jobs.trusted_documents(rows, labels, most_sent)
+    assert (trusted.count(), trusted.filter("doc_id % 3 != 0").count()) == (12_000, 0)
