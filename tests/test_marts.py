@@ -123,3 +123,9 @@ def test_repair_on_person_and_vehicle_views(spark):
     assert base["1000208"].MOD_YEAR == "9999" and fixed["1000208"].MOD_YEAR is None
     assert base["10001"].RACE == "American Indian (Includes Alaska Native" and fixed["1000177"].RACE.endswith("Native)")
     assert fixed["1000177"].MAKE == "Infiniti"
+
+
+def test_wide_decoding_is_not_one_fused_method(spark, small):
+    crash, person = (marts.conform_entity(df, e) for df, e in ((tables.crash(spark, small), "accident"), (tables.persons(spark, small), "person")))
+    for wide in (decoded.accident_mart(crash), marts._person_side(person)):
+        assert wide._jdf.queryExecution().executedPlan().toString().startswith("Project")
