@@ -12,8 +12,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ from pyspark.sql import types as T
 from roadlens import ship_code
 from roadlens.llm.wavelet import WaveletMatrix
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Ids after which a shard is closed; a document never spans two shards.
 SHARD_IDS = 2_000_000
 END_ID = 0
@@ -35,25 +39,37 @@ TEXTS_AT_ONCE = 256
 PARTITION_BITS = 32
 
 _PIECE = re.compile(r"(?= \S)")
-_ODD = re.compile(r" \s| \Z|\0")
+#: Runs of white space that must not be cut at every line break.
+_ODD = re.compile(r" (?:\s|\Z)|\0|\n(?:\s(?!\S)|(?<=[^\S\n]\n))")
 _PLAIN = re.compile(r" [^\s]+\Z")
+_LATIN = re.compile(r" [!-~À-ÖØ-öø-ɏ]+\Z")
+#: How byte-level vocabularies cut such text before they merge bytes.
+_WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-/:-@[-`{-~]+")
 
 
 class PieceTokenizer:
     """A byte-level tokenizer that looks up pieces it has met before.
 
     Byte-level vocabularies never join a blank that is followed by a visible
-    character to what stands before it, so a text may be cut there and its
-    pieces tokenized once each.
+    character to what stands before it, nor a single line break to the text
+    around it, so a text may be cut there and its pieces tokenized once each.
     """
 
     def __init__(self, path: str):
         # Tasks run side by side already; the tokenizer's own threads would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(path)
+        # Cutting text into words takes the library longer than merging their bytes; this one gets a word per line.
+        self.merger = Tokenizer.from_file(path)
+        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
         blank = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
+        written = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.written = {k: written.pre_tokenize_str(chr(k))[0][0] for k in (ord(" "), *range(0xC0, 0x250))}
+        special = "|".join(re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
+        self.special = re.compile(f"({special})" if special else "(?!)")
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         for token, k in self.tokenizer.get_vocab().items():
             self.starts[k] = token[0] == blank
@@ -61,26 +77,36 @@ class PieceTokenizer:
 
     @staticmethod
     def _pieces(text: str) -> list[str]:
-        """The text cut before every blank that a visible character follows."""
-        return _PIECE.split(text) if _ODD.search(text) else text.replace(" ", "\0 ").split("\0")
+        """The text cut before every blank that a visible character follows and, if its white space is simple, around line breaks."""
+        return _PIECE.split(text) if _ODD.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
+    def _words(self, text: str) -> str:
+        """One word per line, its bytes written as in the vocabulary."""
+        words = "\n".join(_WORD.findall(text))
+        return words.replace(" ", self.written[ord(" ")]) if words.isascii() else words.translate(self.written)
 
     def _learn(self, pieces: list[str]) -> None:
-        plain = [x for x in pieces if _PLAIN.match(x)]
-        # Many pieces go in one call; ids that begin with a blank tell them apart again.
-        parts = [plain[k : k + 100] for k in range(0, len(plain), 100)]
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(["".join(x) for x in parts], add_special_tokens=False)):
+        # Sorted, so that most parts are plain ASCII, which is faster to write.
+        self._learn_joined(sorted(filter(_LATIN.match, pieces), key=str.isascii), self.merger, self._words)
+        self._learn_joined([x for x in pieces if x not in self.known and _PLAIN.match(x)], self.tokenizer, str)
+        rest = [x for x in pieces if x not in self.known]
+        for x, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[x] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _learn_joined(self, pieces: list[str], tokenizer: Tokenizer, prepared: Callable[[str], str]) -> None:
+        """Tokenize many pieces in one call; ids that begin with a blank tell them apart again."""
+        parts = [pieces[k : k + 100] for k in range(0, len(pieces), 100)]
+        for part, found in zip(parts, tokenizer.encode_batch_fast([prepared("".join(x)) for x in parts], add_special_tokens=False)):
             ids = np.array(found.ids, dtype="<u4")
             cuts = (4 * np.append(np.flatnonzero(self.starts[ids]), len(ids))).tolist()
             if len(cuts) == len(part) + 1:
                 data = ids.tobytes()
                 self.known.update((x, data[a:b]) for x, a, b in zip(part, cuts, cuts[1:]))
-        rest = [x for x in pieces if x not in self.known]
-        for x, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        cut = [self._pieces(x) for x in texts]
+        # The text between special tokens is tokenized by itself.
+        cut = [list(chain.from_iterable(map(self._pieces, self.special.split(x)))) for x in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := set(chain.from_iterable(cut)).difference(self.known):

@@ -331,6 +331,25 @@ def test_special_tokens_are_encoded_as_the_library_does():
     assert [np.frombuffer(x, dtype="<u4").tolist() for x in token_shards.PieceTokenizer(path).encode(texts)] == plain
 
 
+def test_pieces_are_encoded_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    path, draw = token_shards.default_tokenizer(), random.Random(7)
+    # Made up for the test: everything at which a text may or may not be cut.
+    parts = [*" \n  \n\t\0\xa0", *"aSéß×你1٣.,_'", "'s", "'re", "Then", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=12)) for _ in range(20_000)]
+    plain = [np.array(x.ids, dtype="<u4").tobytes() for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert token_shards.PieceTokenizer(path).encode(texts) == plain
+
+
+def test_known_words_are_recognised_across_line_breaks():
+    tokenizer = token_shards.PieceTokenizer(token_shards.default_tokenizer())
+    tokenizer.encode(["one two\nthree", "four"])
+    known = len(tokenizer.known)
+    tokenizer.encode(["four\none two\nthree"])
+    assert len(tokenizer.known) == known
+
+
 @pytest.mark.parametrize("most_sent", [10, 1_000_000])
 def test_all_documents_marked_as_good_are_trusted(spark, most_sent):
     rows = spark.range(36_000).selectExpr("id AS doc_id", "'text' AS text")
