@@ -13,11 +13,11 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import chain
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,18 +33,20 @@ if TYPE_CHECKING:
 SHARD_IDS = 2_000_000
 END_ID = 0
 #: Tokenized pieces of text that a task remembers.
-REMEMBERED = 500_000
-TEXTS_AT_ONCE = 256
+REMEMBERED = 2_000_000
+#: Bytes of text that are tokenized together; a piece is looked up once for all of them.
+BYTES_AT_ONCE = 16_000_000
 #: A shard's number is its partition's, shifted by this, plus its place there; numbers ascend with the documents.
 PARTITION_BITS = 32
 
-_PIECE = re.compile(r"(?= \S)")
+_PIECE = re.compile(r" (?=\S)")
+# The other expressions are Arrow's, whose \s is ASCII only.
+_SPACE = r"\t\x0B-\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Runs of white space that must not be cut at every line break.
-_ODD = re.compile(r" (?:\s|\Z)|\0|\n(?:\s(?!\S)|(?<=[^\S\n]\n))")
-_PLAIN = re.compile(r" [^\s]+\Z")
-_LATIN = re.compile(r" [!-~À-ÖØ-öø-ɏ]+\Z")
-#: How byte-level vocabularies cut such text before they merge bytes.
-_WORD = re.compile(r"'(?:[stmd]|re|ve|ll)| ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-/:-@[-`{-~]+")
+_ODD = rf" (?:[\n{_SPACE}]|\z)|\n[\n{_SPACE}](?:[\n{_SPACE}]|\z)|[{_SPACE}]\n"
+_PLAIN = rf"\A [^\n{_SPACE}]+\z"
+#: No apostrophes: byte-level vocabularies cut endings like 's off at some places only.
+_LATIN = r"\A [!-&(-~À-ÖØ-öø-ɏ]+\z"
 
 
 class PieceTokenizer:
@@ -59,59 +61,113 @@ class PieceTokenizer:
         # Tasks run side by side already; the tokenizer's own threads would only add memory.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence
 
         self.tokenizer = Tokenizer.from_file(path)
-        # Cutting text into words takes the library longer than merging their bytes; this one gets a word per line.
+        # Cutting text into words takes the library longer than merging their bytes; this one only merges.
         self.merger = Tokenizer.from_file(path)
-        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
+        self.merger.pre_tokenizer = Sequence([])
         blank = self.tokenizer.encode(" a", add_special_tokens=False).tokens[0][0]
         written = ByteLevel(add_prefix_space=False, use_regex=False)
-        self.written = {k: written.pre_tokenize_str(chr(k))[0][0] for k in (ord(" "), *range(0xC0, 0x250))}
-        special = "|".join(re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values())
-        self.special = re.compile(f"({special})" if special else "(?!)")
+        #: The character that stands for each byte in the vocabulary.
+        self.written = np.zeros(256, dtype="<u2")
+        for x in map(chr, range(ord(" "), 0x250)):
+            self.written[list(x.encode())] = [ord(y) for y in written.pre_tokenize_str(x)[0][0]]
+        special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        vocabulary = self.tokenizer.get_vocab()
         self.starts = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
-        for token, k in self.tokenizer.get_vocab().items():
+        for token, k in vocabulary.items():
             self.starts[k] = token[0] == blank
-        self.known: dict[str, bytes] = {}
-
-    @staticmethod
-    def _pieces(text: str) -> list[str]:
-        """The text cut before every blank that a visible character follows and, if its white space is simple, around line breaks."""
-        return _PIECE.split(text) if _ODD.search(text) else text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-    def _words(self, text: str) -> str:
-        """One word per line, its bytes written as in the vocabulary."""
-        words = "\n".join(_WORD.findall(text))
-        return words.replace(" ", self.written[ord(" ")]) if words.isascii() else words.translate(self.written)
-
-    def _learn(self, pieces: list[str]) -> None:
-        # Sorted, so that most parts are plain ASCII, which is faster to write.
-        self._learn_joined(sorted(filter(_LATIN.match, pieces), key=str.isascii), self.merger, self._words)
-        self._learn_joined([x for x in pieces if x not in self.known and _PLAIN.match(x)], self.tokenizer, str)
-        rest = [x for x in pieces if x not in self.known]
-        for x, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[x] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _learn_joined(self, pieces: list[str], tokenizer: Tokenizer, prepared: Callable[[str], str]) -> None:
+        self.merges_alone = self._keeps_words_apart(vocabulary.keys() - special, blank)
+        self.known = pa.array([], pa.string())
+        #: The ids of each known piece.
+        self.ids = pa.array([], pa.binary())
+
+    def _keeps_words_apart(self, tokens: set[str], blank: str) -> bool:
+        """Whether no token spans two words of Latin text, so that merging finds the same ids in uncut text."""
+        letters = "".join(set(self._written("".join(map(chr, range(0xC0, 0x250))))))
+        latin = re.compile(rf"[{blank}!-&(-~{letters}]+")
+        word = re.compile(rf"{blank}?(?:[A-Za-z{letters}]+|[0-9]+|[!-/:-@[-`{{-~]+)|{blank}+")
+        return all(word.fullmatch(x) for x in tokens if latin.fullmatch(x))
+
+    def _written(self, text: str) -> str:
+        """The bytes of a text as the vocabulary writes them."""
+        return self.written[np.frombuffer(text.encode(), dtype=np.uint8)].tobytes().decode("utf-16-le")
+
+    def _learn(self, pieces: pa.StringArray) -> None:
+        if self.merges_alone:
+            latin = pc.match_substring_regex(pieces, _LATIN)
+            self._learn_joined(pieces.filter(latin), self.merger, self._written)
+            pieces = pieces.filter(pc.invert(latin))
+        plain = pc.match_substring_regex(pieces, _PLAIN)
+        self._learn_joined(pieces.filter(plain), self.tokenizer, str)
+        self._learn_singly(pieces.filter(pc.invert(plain)))
+
+    def _learn_joined(self, pieces: pa.StringArray, tokenizer: Tokenizer, prepared: Callable[[str], str]) -> None:
         """Tokenize many pieces in one call; ids that begin with a blank tell them apart again."""
-        parts = [pieces[k : k + 100] for k in range(0, len(pieces), 100)]
-        for part, found in zip(parts, tokenizer.encode_batch_fast([prepared("".join(x)) for x in parts], add_special_tokens=False)):
-            ids = np.array(found.ids, dtype="<u4")
-            cuts = (4 * np.append(np.flatnonzero(self.starts[ids]), len(ids))).tolist()
-            if len(cuts) == len(part) + 1:
-                data = ids.tobytes()
-                self.known.update((x, data[a:b]) for x, a, b in zip(part, cuts, cuts[1:]))
+        parts = [pieces.slice(k, 100) for k in range(0, len(pieces), 100)]
+        texts = [prepared("".join(x.to_numpy(zero_copy_only=False))) for x in parts]
+        kept, ids, starts, odd = [], [], [], []
+        for part, found in zip(parts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found = np.array(found.ids, dtype="<u4")
+            start = self.starts[found]
+            if np.count_nonzero(start) == len(part):
+                kept.append(part)
+                ids.append(found)
+                starts.append(start)
+            else:
+                odd.append(part)
+        if kept:
+            data = np.concatenate(ids)
+            ends = 4 * np.append(np.flatnonzero(np.concatenate(starts)), len(data)).astype(np.int32)
+            self._remember(pa.concat_arrays(kept), pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)]))
+        for part in odd:
+            self._learn_singly(part)
+
+    def _learn_singly(self, pieces: pa.StringArray) -> None:
+        found = self.tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
+        self._remember(pieces, pa.array([np.array(x.ids, dtype="<u4").tobytes() for x in found], pa.binary()))
+
+    def _remember(self, pieces: pa.StringArray, ids: pa.BinaryArray) -> None:
+        self.known, self.ids = pa.concat_arrays([self.known, pieces]), pa.concat_arrays([self.ids, ids])
+
+    def _cut(self, texts: list[str]) -> pa.ListArray:
+        """Each text cut before every blank that a visible character follows and, if its white space is simple, around line breaks."""
+        odd = pc.match_substring_regex(pa.array(texts, pa.string()), _ODD).to_pylist()
+        marked = [_PIECE.sub("\0 ", x) if o else x.replace(" ", "\0 ").replace("\n", "\0\n\0") for x, o in zip(texts, odd)]
+        return pc.split_pattern(pa.array(marked, pa.string()), "\0")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        # The text between special tokens is tokenized by itself.
-        cut = [list(chain.from_iterable(map(self._pieces, self.special.split(x)))) for x in texts]
+        # Special tokens have ids of their own, and a null character marks the cuts.
+        whole = {k: x for k, x in enumerate(texts) if "\0" in x or self.special.search(x)}
+        cut = self._cut(["" if k in whole else x for k, x in enumerate(texts)])
+        coded = cut.flatten().dictionary_encode()
+        pieces = coded.dictionary
+        places, before = pc.index_in(pieces, value_set=self.known), len(self.known)
+        if places.null_count:
+            new = pieces.filter(places.is_null())
+            self._learn(new)
+            places = pc.replace_with_mask(places, places.is_null(), pc.add(pc.index_in(new, value_set=self.known.slice(before)), pa.scalar(before, pa.int32())))
+        ids = self.ids.take(places)
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        if new := set(chain.from_iterable(cut)).difference(self.known):
-            self._learn(list(new))
-        return [b"".join(map(self.known.__getitem__, x)) for x in cut]
+            self.known, self.ids = pieces, ids
+        ids = ids.take(coded.indices)
+        ends, data = np.frombuffer(ids.buffers()[1], dtype=np.int32), memoryview(ids.buffers()[2] or b"")
+        ends = ends[cut.offsets.to_numpy()].tolist()
+        out = [bytes(data[a:b]) for a, b in zip(ends, ends[1:])]
+        for k, x in whole.items():
+            out[k] = np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return out
+
+
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of ``(id, text)`` with some ``BYTES_AT_ONCE`` bytes of text, or one longer row."""
+    sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+    cuts = np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+        yield batch.slice(start, end - start)
 
 
 def _shard(shard: int, documents: list, ids: list[bytes], id_type: pa.DataType) -> pa.RecordBatch:
@@ -146,8 +202,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
             if "tokenizer" not in shared.value:
                 shared.value["tokenizer"] = PieceTokenizer(tokenizer_path)
             tokenizer = shared.value["tokenizer"]
-            for k in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(k, TEXTS_AT_ONCE)
+            for part in _parts(batch):
                 for document, found in zip(part.column(0).to_pylist(), tokenizer.encode(part.column(1).to_pylist())):
                     documents.append(document)
                     ids.append(found + end)

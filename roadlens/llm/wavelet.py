@@ -111,6 +111,7 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.length).astype(bool)
             below, out = out, np.empty_like(out)
-            out[~bits] = below[: self.zeros[level]]
-            out[bits] = below[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
+            # Places are written faster than masks.
+            out[np.flatnonzero(~bits)] = below[: self.zeros[level]]
+            out[np.flatnonzero(bits)] = below[self.zeros[level] :] | out.dtype.type(1 << (len(self.planes) - 1 - level))
         return out

@@ -356,3 +356,11 @@ def test_all_documents_marked_as_good_are_trusted(spark, most_sent):
     labels = spark.range(36_000).selectExpr("id AS doc_id", "int(id % 3 = 0) AS quality")
     trusted = jobs.trusted_documents(rows, labels, most_sent)
     assert (trusted.count(), trusted.filter("doc_id % 3 != 0").count()) == (12_000, 0)
+
+
+def test_pieces_of_the_latest_texts_stay_known_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(token_shards, "REMEMBERED", 3)
+    tokenizer, texts = token_shards.PieceTokenizer(token_shards.default_tokenizer()), ["one two three", "four two five"]
+    first = tokenizer.encode(texts)
+    monkeypatch.setattr(tokenizer, "_learn", lambda pieces: pytest.fail(f"tokenized again: {pieces}"))
+    assert tokenizer.encode(texts) == first
