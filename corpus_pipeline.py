@@ -8,6 +8,7 @@ executor or a failed stage never costs the stages before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.llm import contamination, jobs, mixing, near_duplicates, quality, token_shards
 from roadlens.llm.storage import stored
@@ -16,7 +17,7 @@ from roadlens.session import run_dir
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; the trusted texts are the marked ones among them."""
-    verdicts = quality.quality_rules(docs, jobs.trusted_documents(docs, jobs.table(spark, sf_dir, "labels")), carry=True)
+    verdicts = quality.quality_rules(docs, jobs.marked_documents(docs, jobs.table(spark, sf_dir, "labels")), carry=True, picked=F.col("trusted"))
     return verdicts.filter("kept").select("row.*")
 
 

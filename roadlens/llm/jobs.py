@@ -19,19 +19,25 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 BROADCAST_IDS = 5_000_000
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, most_sent: int = BROADCAST_IDS) -> DataFrame:
-    """All documents that people have marked as good.
+def marked_documents(docs: DataFrame, labels: DataFrame, most_sent: int = BROADCAST_IDS) -> DataFrame:
+    """All documents, with ``trusted`` true for those that people have marked as good.
 
     Up to ``most_sent`` ids are sent to every task, so that no text is shuffled; a longer list is joined like any other.
     """
-    good = labels.filter("quality = 1").select("doc_id").distinct()
-    return docs.join(F.broadcast(good) if good.count() <= most_sent else good, "doc_id", "left_semi")
+    good = labels.filter("quality = 1").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    found = docs.join(F.broadcast(good) if good.count() <= most_sent else good, "doc_id", "left")
+    return found.select(*docs.columns, F.coalesce("trusted", F.lit(False)).alias("trusted"))
+
+
+def trusted_documents(docs: DataFrame, labels: DataFrame, most_sent: int = BROADCAST_IDS) -> DataFrame:
+    """All documents that people have marked as good."""
+    return marked_documents(docs, labels, most_sent).filter("trusted").drop("trusted")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Surface measures, likelihood score and verdict for every document."""
     docs = table(spark, root, "documents")
-    return quality.quality_rules(docs, trusted_documents(docs, table(spark, root, "labels")))
+    return quality.quality_rules(docs, marked_documents(docs, table(spark, root, "labels")), picked=F.col("trusted"))
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -364,3 +364,12 @@ def test_pieces_of_the_latest_texts_stay_known_when_the_memory_is_full(monkeypat
     first = tokenizer.encode(texts)
     monkeypatch.setattr(tokenizer, "_learn", lambda pieces: pytest.fail(f"tokenized again: {pieces}"))
     assert tokenizer.encode(texts) == first
+
+
+def test_picked_trusted_texts_are_judged_like_separate_ones_and_counted_once(docs, monkeypatch):
+    counted, count = [], quality._chances
+    monkeypatch.setattr(quality, "_chances", lambda *a, **k: counted.append(1) or count(*a, **k))
+    apart = by_id(quality.quality_rules(docs, docs.filter("doc_id < 12")))
+    counted.clear()
+    assert by_id(quality.quality_rules(docs, docs, picked=F.col("doc_id") < 12)) == apart
+    assert len(counted) == 1
