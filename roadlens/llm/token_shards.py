@@ -9,6 +9,7 @@ read ids, count a token or find its places.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import zlib
@@ -183,6 +184,24 @@ def _shard(shard: int, documents: list, ids: list[bytes], id_type: pa.DataType)
     return pa.RecordBatch.from_arrays(columns, ["shard", "documents", "lengths", "n_ids", "planes", "ranks"])
 
 
+def _returning_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``work``, after which the memory it has freed goes back to the system.
+
+    Arrow and the C library would keep it, and Python workers outlive their
+    tasks, so the stages that follow would have that much less.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        # Other C libraries than glibc lack this function.
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)
+
+    return run
+
+
 def write_shards(docs: DataFrame, path: str, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", shard_ids: int = SHARD_IDS) -> None:
     """Tokenize every text of ``docs`` and write the shards to ``path``.
 
@@ -225,7 +244,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
     )
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ordered = rows.repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(pack, schema).write.option("compression", "zstd").parquet(path)
+    ordered.mapInArrow(_returning_memory(pack), schema).write.option("compression", "zstd").parquet(path)
     shared.destroy()
 
 
@@ -262,7 +281,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([documents.values, shards, pa.array(ends - n), pa.array(n), pa.array(sums, pa.int64())], ["id", "shard", "inner", "n_tokens", "ids_crc32"])
 
     longs = [T.StructField(x, T.LongType()) for x in ("shard", "inner", "n_tokens", "ids_crc32")]
-    found = shards.select("shard", "documents", "lengths", "n_ids", "planes", "ranks").mapInArrow(unpack, T.StructType([T.StructField("id", id_type), *longs]))
+    found = shards.select("shard", "documents", "lengths", "n_ids", "planes", "ranks").mapInArrow(_returning_memory(unpack), T.StructType([T.StructField("id", id_type), *longs]))
     return found.join(shard_starts(spark, path), "shard").select("id", (F.col("start") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 
 
@@ -276,7 +295,7 @@ def token_counts(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame
                 matrix = WaveletMatrix(n_ids, planes, ranks)
                 yield pa.RecordBatch.from_pydict({"shard": pa.array([shard] * len(tokens), pa.int64()), "token": pa.array(tokens, pa.int64()), "n": pa.array([matrix.count(x) for x in tokens], pa.int64())})
 
-    return spark.read.parquet(path).select("shard", "n_ids", "planes", "ranks").mapInArrow(count, "shard long, token long, n long")
+    return spark.read.parquet(path).select("shard", "n_ids", "planes", "ranks").mapInArrow(_returning_memory(count), "shard long, token long, n long")
 
 
 def default_tokenizer() -> str:

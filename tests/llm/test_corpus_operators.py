@@ -1,10 +1,12 @@
 """Corpus operators against brute force on small made-up rows, odd ones included."""
 
+import os
 import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -158,6 +160,28 @@ def test_token_shards_round_trip(spark, docs, texts, tmp_dir):
     assert token_shards.token_counts(spark, path, [0]).agg(F.sum("n")).first()[0] == ends
 
 
+def worker_memory(spark) -> dict[int, int]:
+    """MB that each Python worker holds; there are more tasks than workers."""
+
+    def measure(batches):
+        for _ in batches:
+            pass
+        status = dict(x.split(":", 1) for x in open("/proc/self/status"))
+        yield pa.RecordBatch.from_pydict({"pid": [os.getpid()], "mb": [int(status["RssAnon"].split()[0]) // 1024]})
+
+    return {r["pid"]: r["mb"] for r in spark.range(0, 64, 1, 64).mapInArrow(measure, "pid long, mb long").collect()}
+
+
+def test_workers_return_the_memory_of_tokenized_texts(spark, tmp_dir):
+    words = "transform(sequence(1, 40), x -> ' ' || left(sha1(string(id * 40 + x)), 1 + x % 4))"
+    rows = spark.range(0, 24_000, 1, 4).selectExpr("id AS doc_id", f"repeat(array_join({words}, ''), 25) AS text")
+    before = worker_memory(spark)
+    token_shards.write_shards(rows, f"{tmp_dir}/shards", token_shards.default_tokenizer())
+    assert token_shards.read_documents(spark, f"{tmp_dir}/shards").filter("ids_crc32 > 0").count() == 24_000
+    after = worker_memory(spark)
+    assert max(mb - before.get(pid, min(before.values())) for pid, mb in after.items()) < 50
+
+
 def test_language_of_held_out_texts(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     fitted = language.language_samples(docs.filter("doc_id % 4 <> 0"))
